@@ -28,6 +28,8 @@ def current_bars(raw: DataFrame, value_columns: list[str] | None = None) -> Data
     before the shuffle. Identical repeats collapse; NaN becomes NULL.
     """
     cols = value_columns if value_columns is not None else BAR_VALUE_COLUMNS
+    if not cols:
+        return raw.select("asset_id", "trading_date").distinct()
     latest = raw.groupBy("asset_id", "trading_date").agg(
         *[F.max_by(c, "updated_at").alias(c) for c in cols])
     return latest.select(
