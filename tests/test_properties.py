@@ -84,7 +84,6 @@ def test_point_in_time_ignores_later_bars(spark, sf_dir):
     later = raw.where(F.col("trading_date") > as_of).withColumn("close_price", F.col("close_price") * 2)
     edited = raw.where(F.col("trading_date") <= as_of).unionByName(later)
     path = scratch_path(spark, "edited")
-    os.makedirs(path, exist_ok=True)
     edited.write.parquet(os.path.join(path, "asset_prices.parquet"))
     md_dir = path
     MarketData(spark, sf_dir).assets().write.parquet(os.path.join(md_dir, "assets.parquet"))
