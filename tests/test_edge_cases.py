@@ -186,3 +186,17 @@ def test_dataset_filter_keeps_other_nulls(spark):
     df = ind.compute_features(series(spark, [100.0 + i for i in range(60)], volumes=[None] * 60))
     kept = drop_incomplete(df).collect()
     assert len(kept) == 10 and all(r["volume_ma_20"] is None for r in kept)
+
+
+def test_normalize_prices_parses_text_and_rejects_malformed(spark):
+    from tidemark.operators.bars import normalize_prices
+    good = spark.createDataFrame([("7", "2026-01-05", "10.5", None)],
+                                 "asset_id string, trading_date string, close_price string, volume string")
+    row = normalize_prices(good).first()
+    assert (row["asset_id"], row["trading_date"].isoformat(), row["close_price"], row["volume"]) == \
+        (7, "2026-01-05", 10.5, None)
+    assert dict(normalize_prices(good).dtypes)["trading_date"] == "date"
+    bad = spark.createDataFrame([("7", "2026-01-05", "ten", "1")],
+                                "asset_id string, trading_date string, close_price string, volume string")
+    with pytest.raises(Exception, match="malformed close_price"):
+        normalize_prices(bad).collect()

@@ -19,6 +19,27 @@ from tidemark.sources.tables import BAR_VALUE_COLUMNS
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def normalize_prices(df: DataFrame) -> DataFrame:
+    """Give a bar source the log's declared types: dates as dates, prices and
+    volume as doubles, the asset id as a long.
+
+    Sources such as a database may deliver decimals or text. A value that
+    does not parse fails the job (whatever the session's ANSI setting)
+    instead of turning into a silent NULL; a NULL stays NULL.
+    """
+    casts = {"asset_id": "bigint", "trading_date": "date",
+             **{c: "double" for c in BAR_VALUE_COLUMNS}, "updated_at": "timestamp"}
+    return df.withColumns({c: strict_cast(c, t) for c, t in casts.items() if c in df.columns})
+
+
+def strict_cast(column: str, type_name: str):
+    """CAST that raises on a malformed non-NULL value."""
+    value = F.col(column).try_cast(type_name)
+    bad = F.col(column).isNotNull() & value.isNull()
+    message = F.concat(F.lit(f"malformed {column}: "), F.col(column).cast("string"))
+    return F.when(bad, F.raise_error(message).cast(type_name)).otherwise(value)
+
+
 def current_bars(raw: DataFrame, value_columns: list[str] | None = None) -> DataFrame:
     """One row per (asset_id, trading_date): the version with the latest updated_at.
 

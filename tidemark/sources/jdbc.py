@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.bars import normalize_prices
 from tidemark.sources.tables import ASSET_COLUMNS, BAR_COLUMNS
 
 
@@ -39,8 +40,9 @@ def read_assets_jdbc(spark: SparkSession, url: str, options: Mapping[str, str] |
 
 def read_prices_jdbc(spark: SparkSession, url: str, first_date, last_date,
                      options: Mapping[str, str] | None = None, num_partitions: int = 64) -> DataFrame:
-    """Price bars from the database, split by trading date into parallel ranges."""
+    """Price bars from the database, split by trading date into parallel ranges,
+    with the log's declared types (malformed values fail the read)."""
     df = read_jdbc(spark, url, "asset_prices", options, partition_column="trading_date",
                    lower_bound=first_date, upper_bound=last_date, num_partitions=num_partitions)
     keep = [c for c in df.columns if c in (*BAR_COLUMNS, "source", "updated_at", "vwap", "trade_count")]
-    return df.select(*keep)
+    return normalize_prices(df.select(*keep))
