@@ -186,13 +186,15 @@ def insight_factor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.factor_rows(scoring_features(spark, data_dir), top).drop("factor_rank")
 
 
-INSIGHT_FACTOR_ROWS_SQL = scoring_prefix() + _LONG_CTE + f"""SELECT asset_id,
+_FACTOR_ROWS_SELECT = f"""SELECT asset_id,
   'model_feature' AS factor_type, feature AS factor_name, printf('%.4f', value) AS factor_value,
   CASE feature WHEN 'volume_vs_avg' THEN 15 / 120.0 WHEN 'return_5d' THEN 14 / 120.0
     ELSE 13 / 120.0 END AS weight,
   {_describe_sql('feature', 'value')} AS explanation
 FROM lng WHERE feature IN ('volume_vs_avg', 'return_5d', 'high_low_range')"""
 
+INSIGHT_FACTOR_ROWS_SQL = scoring_prefix() + _LONG_CTE + _FACTOR_ROWS_SELECT
+
 
 def insight_records(spark: SparkSession, data_dir: str,
                     model_version: str = ins.DEFAULT_MODEL_VERSION) -> DataFrame:
@@ -342,3 +344,47 @@ def rerun_predictive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return (third.ids.join(counts, "insight_id", "left")
             .select("asset_id", "event_date", "insight_id",
                     F.coalesce("n_factors", F.lit(0)).cast("bigint").alias("n_factors")))
+
+
+# Reference SQL of the publishing job with stand-in scores. New insight ids
+# follow the library's rule: SHA-256 of type|asset|date, grouped like a UUID.
+_PUBLISH_PREFIX = scoring_prefix() + _STAND_IN_CTE + _LONG_CTE + f""", rec AS ({_records_sql()}),
+old AS (SELECT * FROM insights WHERE insight_type = 'predictive'),
+hashed AS (SELECT asset_id, event_date, sha256('predictive|' || CAST(asset_id AS VARCHAR) || '|'
+  || CAST(event_date AS VARCHAR)) AS h FROM rec),
+ids AS (SELECT r.asset_id, r.event_date, coalesce(o.insight_id, substr(h, 1, 8) || '-'
+    || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-'
+    || substr(h, 21, 12)) AS insight_id
+  FROM hashed r LEFT JOIN old o ON o.asset_id = r.asset_id AND o.event_date = r.event_date),
+fac AS ({_FACTOR_ROWS_SELECT})
+"""
+
+UPSERT_PREDICTIVE_INSIGHTS_SQL = _PUBLISH_PREFIX + """SELECT i.insight_id, r.asset_id,
+  r.insight_type, r.event_date, r.title, r.summary, r.confidence, r.model_version
+FROM rec r JOIN ids i ON i.asset_id = r.asset_id AND i.event_date = r.event_date
+UNION ALL
+SELECT insight_id, asset_id, insight_type, event_date, title, summary, confidence, model_version
+FROM old o WHERE NOT EXISTS (
+  SELECT 1 FROM rec r WHERE r.asset_id = o.asset_id AND r.event_date = o.event_date)"""
+
+REPLACE_INSIGHT_FACTORS_SQL = _PUBLISH_PREFIX + """SELECT f.asset_id, i.insight_id, f.factor_type,
+  f.factor_name, f.factor_value, f.weight, f.explanation
+FROM fac f JOIN ids i ON i.asset_id = f.asset_id"""
+
+RUN_STATUS_SQL = _PUBLISH_PREFIX + """, s AS (SELECT
+  count(*) FILTER (WHERE asset_id IS NOT NULL AND confidence IS NOT NULL) AS succeeded,
+  count(*) FILTER (WHERE asset_id IS NULL OR confidence IS NULL) AS failed FROM rec)
+SELECT succeeded, failed,
+  CASE WHEN succeeded = 0 AND failed > 0 THEN 'failure' ELSE 'success' END AS status FROM s"""
+
+PREDICTIVE_INSIGHTS_STAND_IN_SQL = _PUBLISH_PREFIX + """, names AS (SELECT asset_id,
+  list(factor_name ORDER BY weight DESC) AS factor_names FROM fac GROUP BY asset_id)
+SELECT r.asset_id, i.insight_id, r.event_date, r.title, r.confidence,
+  coalesce(n.factor_names, []) AS factor_names
+FROM rec r JOIN ids i ON i.asset_id = r.asset_id AND i.event_date = r.event_date
+LEFT JOIN names n ON n.asset_id = r.asset_id"""
+
+RERUN_PREDICTIVE_INSIGHTS_SQL = _PUBLISH_PREFIX + """, n AS (SELECT asset_id, count(*) AS n_factors
+  FROM fac GROUP BY asset_id)
+SELECT i.asset_id, i.event_date, i.insight_id, coalesce(n.n_factors, 0) AS n_factors
+FROM ids i LEFT JOIN n ON n.asset_id = i.asset_id"""
