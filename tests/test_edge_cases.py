@@ -190,6 +190,7 @@ def test_dataset_filter_keeps_other_nulls(spark):
 
 def test_normalize_prices_parses_text_and_rejects_malformed(spark):
     from tidemark.operators.bars import normalize_prices
+    # made-up text rows for the test, one with an unparsable price
     good = spark.createDataFrame([("7", "2026-01-05", "10.5", None)],
                                  "asset_id string, trading_date string, close_price string, volume string")
     row = normalize_prices(good).first()
