@@ -33,7 +33,7 @@ for _a, _b in ((1, 2), (1, 3), (1, 4), (2, 1), (2, 3), (2, 4), (3, 1), (3, 2), (
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0xC2, 0x80, 0x81, 0x9A]] = True
 
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
 
 
 class TextEncoder:
@@ -52,7 +52,8 @@ class TextEncoder:
                            and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                            and not split.get("add_prefix_space")
                            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])))
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[np.ndarray]:
         found = []
@@ -62,17 +63,22 @@ class TextEncoder:
         return found
 
     def _pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Packed ids of distinct pieces; those met before in this process are remembered, up to a limit."""
-        known = self._known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = pieces
+        """Packed ids of distinct pieces. The pieces this process used last, up to twice a limit, stay known."""
+        if len(self._recent) > KNOWN_PIECES:
+            self._older, self._recent = self._recent, {}
+        recent, older = self._recent, self._older
+        new = [p for p in pieces if p not in recent and p not in older]
         for k in range(0, len(new), 4096):
             part = new[k:k + 4096]
             for piece, e in zip(part, self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)):
-                known[piece] = np.array(e.ids, np.uint32).tobytes()
-        return [known[p] for p in pieces]
+                recent[piece] = np.array(e.ids, np.uint32).tobytes()
+        packed = []
+        for piece in pieces:
+            ids = recent.get(piece)
+            if ids is None:
+                ids = recent[piece] = older[piece]
+            packed.append(ids)
+        return packed
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin; one more for the end."""
