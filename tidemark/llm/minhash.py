@@ -1,7 +1,7 @@
 """Near duplicates by b-bit MinHash over word shingles.
 
-Each text gets 128 minima of its hashed shingles. Their low two bits are packed into a
-signature; groups of four whole minima make 32 bands. Texts that share a band are
+Each text gets 1024 minima of its hashed shingles. Their low two bits are packed into a
+signature; the first 128 whole minima make 32 bands of four. Texts that share a band are
 candidates, the signatures estimate their similarity by counting equal bits, corrected for
 chance, and only pairs that may reach the threshold are compared on their full sets.
 
@@ -28,9 +28,9 @@ from tidemark.session import scratch_path
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-MINIMA, BAND_ROWS = 128, 4
+MINIMA, BANDS, BAND_ROWS = 1024, 32, 4
 # A pair exactly at the threshold is estimated this much lower once in a million times.
-SLACK = 0.23
+SLACK = 0.082
 _MULTIPLIERS = np.random.default_rng(2024).integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,13 +55,13 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed two-bit signatures (two planes of 128 bits) and band hashes of non-empty sets."""
+    """Packed two-bit signatures (two planes of bits) and band hashes of non-empty sets."""
     flat = np.concatenate(sets)
     begin = np.cumsum([0, *map(len, sets[:-1])])
     minima = np.stack([np.minimum.reduceat(flat * m, begin) for m in _MULTIPLIERS], axis=1)
     bits = mix(minima)
     planes = [np.packbits((bits >> np.uint64(k)).astype(np.uint8) & 1, axis=1).view(np.uint64) for k in (0, 1)]
-    groups = minima.reshape(len(sets), -1, BAND_ROWS)
+    groups = minima[:, :BANDS * BAND_ROWS].reshape(len(sets), BANDS, BAND_ROWS)
     bands = np.broadcast_to(np.arange(groups.shape[1], dtype=np.uint64), groups.shape[:2])
     for k in range(BAND_ROWS):
         bands = mix(bands + groups[:, :, k])
@@ -73,7 +73,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch, data, at in text_chunks(batches):
         sets = shingle_sets(data, at)
         full = np.array([len(s) > 0 for s in sets])
-        planes, bands = np.zeros((len(sets), 4), np.uint64), np.zeros((len(sets), MINIMA // BAND_ROWS), np.uint64)
+        planes, bands = np.zeros((len(sets), 2 * MINIMA // 64), np.uint64), np.zeros((len(sets), BANDS), np.uint64)
         if full.any():
             planes[full], bands[full] = sketch([s for s in sets if len(s)])
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
@@ -90,7 +90,9 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def estimated_similarity(left: Column, right: Column) -> Column:
     """Share of equal two-bit minima, less the quarter of the others that agree by chance."""
-    unequal = sum(F.bit_count(left[k].bitwiseXOR(right[k]).bitwiseOR(left[k + 2].bitwiseXOR(right[k + 2]))) for k in (0, 1))
+    plane = MINIMA // 64
+    unequal = sum(F.bit_count(left[k].bitwiseXOR(right[k]).bitwiseOR(left[k + plane].bitwiseXOR(right[k + plane])))
+                  for k in range(plane))
     return 1 - unequal / MINIMA * (4 / 3)
 
 
@@ -136,13 +138,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = stored(banded.join(shared.drop("last"), "band"), "buckets")
     signatures = nodes.select("id", "n_shingles", "planes").join(buckets.select("id").distinct(), "id")
     signatures = stored(signatures, "signatures")
-    sets = texts.join(signatures.select("id").distinct(), "id", "left_semi").mapInArrow(_set_batches, f"id {kind}, shingles array<long>")
+    # The ids grow with the corpus, so they are never broadcast.
+    sets = texts.join(signatures.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(_set_batches, f"id {kind}, shingles array<long>")
     sets = stored(sets, "sets")
 
-    # Each text with the first leader that it may be similar to.
+    # Each text with the leader that seems most similar.
+    likeness = F.struct(estimated_similarity(F.col("x.planes"), F.col("y.planes")), -F.col("e.leader"))
     stars = buckets.where("id != leader").select("id", "leader").distinct().alias("e") \
         .join(signatures.alias("x"), F.expr("e.id = x.id")).join(signatures.alias("y"), F.expr("e.leader = y.id")) \
-        .where(_possible("x", "y", threshold)).groupBy("e.id").agg(F.min("e.leader").alias("b")).toDF("a", "b")
+        .where(_possible("x", "y", threshold)).groupBy("e.id").agg(F.max_by("e.leader", likeness)).toDF("a", "b")
     links = stored(_confirmed(stars, sets, threshold), "star-links")
 
     groups = connected_components(links)
