@@ -73,7 +73,7 @@ def test_probabilities_add_up_when_rare_contexts_are_left_out(docs_of, monkeypat
     monkeypatch.setattr(ppm, "HELD_ENTRIES", 200)
     model = ppm.learn(docs_of(TEXTS))
     assert len(model.words) < model.distinct and all(len(x.grams) <= 200 for x in model.trie.levels)
-    for context in (b"\xff\xff\xff\xff\xff", b"e cat", b"on th", b"zzzzz", b"the q"):
+    for context in (b"\xff" * 6, b"he cat", b" on th", b"zzzzzz", b" the q"):
         codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert math.isclose((10 ** model.trie.log10(codes)).sum(), 1, rel_tol=1e-9)
     texts = {r.id: r for r in ppm.score_texts(docs_of(TEXTS), model).collect()}

@@ -57,17 +57,18 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 def copies_to_take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                    weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                    max_repeat: float = MAX_REPEAT, seed: int = 42) -> DataFrame:
-    """One row per input row: id, source, size in words, source_size, target and copies.
+    """One row per input row: id, row_hash, source, size in words, source_size, target and copies.
 
     The same rows and seed give the same mix. A null text has size 0, a null source is a source of its own,
     and a source without words has target 0 and no copies. Repeated rows are sampled
     one by one. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sized = docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"), word_count(docs[text_col]).alias("size"))
+    sized = docs.select(docs[id_col].alias("id"), _row_hash(docs, id_col, text_col, source_col).alias("row_hash"),
+                        docs[source_col].alias("source"), word_count(docs[text_col]).alias("size"))
     # The checkpoint fixes which row is where, for the positions below and for lost executors.
-    placed = sized.repartitionByRange(F.col("source").asc_nulls_last(), "size", "id") \
-        .sortWithinPartitions(F.col("source").asc_nulls_last(), "size", "id").checkpoint()
+    placed = sized.repartitionByRange(F.col("source").asc_nulls_last(), "size", "id", "row_hash") \
+        .sortWithinPartitions(F.col("source").asc_nulls_last(), "size", "id", "row_hash").checkpoint()
     placed = placed.withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
     runs = placed.groupBy("source", "part").agg(
         F.min("row").alias("first"), F.count("*").alias("n"), F.sum("size").alias("words"))
@@ -81,19 +82,25 @@ def copies_to_take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rank = F.col("before") + F.col("row") - F.col("first")
     crossed = F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)
     return placed.alias("p").join(runs.alias("r"), F.expr("p.part = r.part AND p.source <=> r.source")).select(
-        "p.id", "p.source", "size", "source_size", "target",
+        "p.id", "row_hash", "p.source", "size", "source_size", "target",
         F.least(crossed, F.ceil(rate)).cast("long").alias("copies"))
 
 
+def _row_hash(docs: DataFrame, *columns: str) -> Column:
+    return F.xxhash64(*(docs[c] for c in columns))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as it is taken, with its own columns.
 
-    Ids must be unique; rows with a null id are left out.
+    Rows that are equal in id, text and source are all taken as often as the one taken most.
     """
     taken = copies_to_take(docs, id_col, text_col, source_col, **options).where("copies > 0")
-    taken = taken.select(F.col("id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(taken, docs[id_col] == taken["_taken_id"]).drop("_taken_id", "_copy")
+    taken = taken.groupBy(F.col("row_hash").alias("_taken")).agg(F.max("copies").alias("_copies"))
+    rows = docs.withColumn("_row", _row_hash(docs, id_col, text_col, source_col))
+    return rows.join(taken, rows["_row"] == taken["_taken"]) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, id_and_text, text_chunks, word_spans
 from tidemark.session import scratch_path
 
-ORDER = 5
+ORDER = 6
 FOLDS, HELD_OUT_FOLD = 7, 2
 # An entry that every task holds makes up at least this share of all positions, so there are at most as many.
-HELD_ENTRIES = 1 << 20
+HELD_ENTRIES = 1 << 21
 BLANK, END = 0x20, 0xFF  # 0xFF is in no UTF-8 text
 END_WORD = 0
 
@@ -87,16 +87,20 @@ class _Level:
     contexts: np.ndarray
     totals: np.ndarray
     kinds: np.ndarray
+    # Occurrences of the context whose next byte is not among the grams.
+    unlisted: np.ndarray
     # What the same next bytes count in the context one byte shorter.
     ruled_out: np.ndarray
 
 
 class ContextTrie:
-    """Byte contexts of up to ``order`` bytes. ``levels`` has (codes, counts) for each length from 0."""
+    """Byte contexts by length. ``levels`` has, from length 0 on, the codes and counts of contexts with a next
+    byte, and the codes and full counts of contexts. What a context's known next bytes don't account for is left to
+    shorter contexts, as novel bytes are."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
         self.levels: list[_Level] = []
-        for k, (codes, counts) in enumerate(levels):
+        for k, (codes, counts, whole_codes, wholes) in enumerate(levels):
             rank = np.argsort(codes)
             codes, counts = codes[rank], counts[rank].astype(np.float64)
             contexts, first = np.unique(codes >> np.uint64(8), return_index=True)
@@ -104,10 +108,12 @@ class ContextTrie:
             if k:
                 lower = self.levels[-1]
                 ruled = np.append(lower.counts, 0)[_find(lower.grams, codes & np.uint64(256 ** k - 1))]
+            rank = np.argsort(whole_codes)
+            wholes = wholes[rank][_find(whole_codes[rank], contexts)].astype(np.float64)
             kinds = np.diff(np.append(first, len(codes)))
             add = (lambda x: np.add.reduceat(x, first)) if len(codes) else (lambda x: x)
-            self.levels.append(_Level(codes, np.append(counts, 0), contexts, np.append(add(counts), 0),
-                                      np.append(kinds, 0).astype(np.float64), np.append(add(ruled), 0)))
+            self.levels.append(_Level(codes, np.append(counts, 0), contexts, np.append(wholes, 0), np.append(kinds, 0).astype(np.float64),
+                                      np.append(wholes - add(counts), 0), np.append(add(ruled), 0)))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each code's last byte after the bytes before it."""
@@ -118,7 +124,7 @@ class ContextTrie:
             level = self.levels[k]
             gram = codes[left] & np.uint64(256 ** (k + 1) - 1)
             context = _find(level.contexts, gram >> np.uint64(8))
-            novel = level.kinds[context] - out_kinds
+            novel = level.kinds[context] - out_kinds + 2 * level.unlisted[context]
             known = (context < len(level.contexts)) & (novel > 0)
             whole = np.where(known, 2 * (level.totals[context] - out_n), 1)
             count = level.counts[_find(level.grams, gram)]
@@ -132,7 +138,7 @@ class ContextTrie:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, at in text_chunks(batches, 4 << 20):
+    for _, data, at in text_chunks(batches, 2 << 20):
         symbols, ends, words, _ = normal_bytes(data, at)
         words = np.append(words, np.full(len(ends), END_WORD))
         for kind, keys in ((0, words), (1, gram_codes(symbols, ends, ORDER).view(np.int64))):
@@ -173,8 +179,9 @@ def learn(docs: DataFrame, text_col: str = "text") -> LanguageStatistics:
     levels = []
     for k in range(ORDER + 1):
         short = grams.groupBy(F.col("key").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        codes, n = frequent(short, 1)
-        levels.append((codes.view(np.uint64), n))
+        contexts = short.groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n"))
+        (codes, n), (whole_codes, wholes) = frequent(short, 1), frequent(contexts, 1)
+        levels.append((codes.view(np.uint64), n, whole_codes.view(np.uint64), wholes))
     words, n = frequent(counts.where("kind = 0").select("key", "n"), 0)
     rank = np.argsort(words)
     return LanguageStatistics(ContextTrie(levels), words[rank], n[rank], int(totals[0].n) if 0 in totals else 0,
@@ -194,7 +201,7 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known_words, logs = shared.value
         logs = np.append(logs, 0.0)
-        for batch, data, at in text_chunks(batches, 4 << 20):
+        for batch, data, at in text_chunks(batches, 2 << 20):
             symbols, ends, words, counts = normal_bytes(data, at)
             index, distinct = pd.factorize(gram_codes(symbols, ends, ORDER))
             sums = np.concatenate([[0.0], np.cumsum(trie.log10(distinct)[index])])
