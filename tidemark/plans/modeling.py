@@ -40,6 +40,8 @@ class TrainedModel:
     train_rows: int
     test_rows: int
     report: list[tuple[str, int, int, int]]
+    # The model as it was fitted, before it was saved.
+    model: PipelineModel
 
 
 _fits: dict[tuple, TrainedModel] = {}
@@ -59,8 +61,8 @@ def train_direction_model_job(spark: SparkSession, data_dir: str,
                               model_path: str | None = None,
                               model_version: str = ins.DEFAULT_MODEL_VERSION) -> TrainedModel:
     """Fit, early-stop, evaluate and save the direction model (shared per application)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir),
-           training._input_stamp(data_dir), params, model_path, model_version)
+    key = (spark.sparkContext.applicationId, data_dir,
+           training.input_stamp(spark, data_dir), params, model_path, model_version)
     if key in _fits:
         return _fits[key]
     sided, train, test = _sides(spark, data_dir)
@@ -88,7 +90,7 @@ def train_direction_model_job(spark: SparkSession, data_dir: str,
     finally:
         train.unpersist()
         test.unpersist()
-    fitted = TrainedModel(path, info, curve, split_day, train_rows, test_rows, report)
+    fitted = TrainedModel(path, info, curve, split_day, train_rows, test_rows, report, model)
     top = mdl.feature_importance(spark, model).orderBy("rank").limit(15).collect()
     log.info("top feature importances: %s", [(r["feature"], r["importance"]) for r in top])
     _fits[key] = fitted
@@ -150,11 +152,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the model before saving and after loading it back, side by side."""
     fitted = train_direction_model_job(spark, data_dir)
-    before, info = mdl.load_model(spark, fitted.path)
-    path = scratch_path(spark, "roundtrip-model")
-    mdl.save_model(spark, before, path, info)
-    after, _ = mdl.load_model(spark, path)
-    a = _scored_test(spark, data_dir, before).select(
+    after, _ = mdl.load_model(spark, fitted.path)
+    a = _scored_test(spark, data_dir, fitted.model).select(
         "asset_id", "trading_date", F.col("prob_up").alias("prob_up_saved"))
     b = _scored_test(spark, data_dir, after).select(
         "asset_id", "trading_date", F.col("prob_up").alias("prob_up_loaded"))
@@ -186,8 +185,13 @@ def score_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_insights_job(spark: SparkSession, data_dir: str, model_path: str,
-                          out_dir: str | None = None) -> publishing.PublishRun:
-    """The publishing job with a saved model: load it first, then read the tables."""
+                          out_dir: str | None = None,
+                          existing: tuple[DataFrame, DataFrame] | None = None) -> publishing.PublishRun:
+    """The publishing job with a saved model: load it first, then read the tables.
+
+    ``existing`` has the insights and factors to continue from, such as the last run's output;
+    without it, those stored in ``data_dir``. ``out_dir`` must be another folder.
+    """
     model, info = mdl.load_model(spark, model_path)
     md = MarketData(spark, data_dir)
     latest = publishing.latest_rows(md)
@@ -195,7 +199,7 @@ def generate_insights_job(spark: SparkSession, data_dir: str, model_path: str,
     scored = ins.direction_confidence(mdl.score(model, scoring))
     top = ins.top_features(mdl.feature_importance(spark, model))
     return publishing.publish(
-        spark, md.tables.insights(), md.tables.insight_factors(),
+        spark, *(existing or (md.tables.insights(), md.tables.insight_factors())),
         ins.insight_records(scored, info.model_version),
         ins.factor_rows(scoring, top).drop("factor_rank"),
         out_dir or scratch_path(spark, "publish"), rejected=ins.rejected_assets(latest))

@@ -28,16 +28,13 @@ from tidemark.sources import sinks
 _written: dict[tuple, str] = {}
 
 
-def _input_stamp(data_dir: str) -> tuple:
-    stamp = []
-    for name in ("asset_prices", "assets"):
-        p = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            stamp.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stamp.append((name, None, None))
-    return tuple(stamp)
+def input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, size and times of the input tables' files, as Spark sees them wherever they are stored."""
+    paths = [os.path.join(data_dir, f"{name}.parquet") for name in ("asset_prices", "assets")]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", F.unix_micros("modificationTime").alias("modified")))
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modified"),
+                           F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first())
 
 
 def run_dataset_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> str:
@@ -47,7 +44,7 @@ def run_dataset_job(spark: SparkSession, data_dir: str, output_path: str | None
     to a fresh folder under the session's checkpoint folder, and repeated
     calls within one application reuse it while the inputs are unchanged.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _input_stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, input_stamp(spark, data_dir))
     if output_path is None and key in _written:
         return _written[key]
     path = output_path or scratch_path(spark, "training-dataset")

@@ -9,6 +9,7 @@ temporary folder, which is what tests and single-machine runs use.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,7 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
         if not current:
-            if not sc.master.startswith("local"):
+            if not re.match(r"local($|\[)", sc.master):
                 raise RuntimeError(
                     f"{CHECKPOINT_CONF} is not set; point it at shared storage")
             current = tempfile.mkdtemp(prefix="tidemark-ckpt-")
