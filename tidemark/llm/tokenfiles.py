@@ -22,8 +22,8 @@ from tidemark.llm.tokenize import encoder, read_tokenizer
 from tidemark.session import scratch_path
 
 END_ID = 0
-# Documents decoded side by side.
-ROWS = 2048
+# Documents decoded side by side, and documents coded before their bits are handed on.
+ROWS, CODED_ROWS = 2048, 256
 
 
 def _binary(parts: list[bytes]) -> pa.Array:
@@ -84,24 +84,23 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_col: str =
         .coalesce(1).write.parquet(f"{path}/codes")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = Codebook(lengths)
-        for batch in batches:
-            rows = [_from_planes(x, width) for x in batch.column("ids").to_pylist()]
-            done = [book.encode(x) for x in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(x) for x in rows], pa.int64()), _binary([d[0] for d in done]),
-                 pa.array([d[1] for d in done], pa.list_(pa.int64()))], ["id", "n_tokens", "bits", "blocks"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            yield batch.append_column("start_in_part", pa.array(ends - batch.column("n_tokens").to_numpy()))
-            before = int(ends[-1]) if len(ends) else before
+        book, before = Codebook(lengths), 0
+        for whole in batches:
+            for k in range(0, whole.num_rows, CODED_ROWS):
+                batch = whole.slice(k, CODED_ROWS)
+                rows = [_from_planes(x, width) for x in batch.column("ids").to_pylist()]
+                done = [book.encode(x) for x in rows]
+                n = np.array([len(x) for x in rows], np.int64)
+                ends = before + np.cumsum(n)
+                before = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array(n), _binary([d[0] for d in done]),
+                     pa.array([d[1] for d in done], pa.list_(pa.int64())), pa.array(ends - n)],
+                    ["id", "n_tokens", "bits", "blocks", "start_in_part"])
 
-    coded = f"id {kind}, n_tokens long, bits binary, blocks array<long>"
-    ids.mapInArrow(code, coded).repartitionByRange("id").sortWithinPartitions("id") \
-        .mapInArrow(place, coded + ", start_in_part long") \
+    # Range partitioning reads its input twice, to sample it first, so the coding comes after it.
+    ids.repartitionByRange("id").sortWithinPartitions("id") \
+        .mapInArrow(code, f"id {kind}, n_tokens long, bits binary, blocks array<long>, start_in_part long") \
         .withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/documents")
 
 
