@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = nodes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     buckets = stored(banded.join(shared.drop("last"), "band"), "buckets")
-    signatures = nodes.select("id", "n_shingles", "planes").join(buckets.select("id").distinct(), "id")
+    signatures = nodes.select("id", "n_shingles", "planes", "bands").join(buckets.select("id").distinct(), "id")
     signatures = stored(signatures, "signatures")
     # The ids grow with the corpus, so they are never broadcast.
     sets = texts.join(signatures.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(_set_batches, f"id {kind}, shingles array<long>")
@@ -156,7 +156,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     main = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
     still_open = members.join(main.where("labels > 1").drop("labels"), "band").join(signatures, "id")
     across = F.expr("x.band = y.band AND x.label != y.label AND (y.label = y.main OR x.id < y.id)")
-    pairs = still_open.where("label != main").alias("x").join(still_open.alias("y"), across & _possible("x", "y", threshold)) \
+    # Similar texts share many bands; the first of them alone makes the pair.
+    first = F.expr("x.band = array_intersect(x.bands, y.bands)[0]")
+    pairs = still_open.where("label != main").alias("x").join(still_open.alias("y"), across & _possible("x", "y", threshold) & first) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     links = links.union(stored(_confirmed(pairs, sets, threshold), "other-links"))
 
