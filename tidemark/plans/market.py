@@ -248,21 +248,18 @@ def sector_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading date and sector, the asset with the highest one-bar return.
 
     A grouped ``max`` over a (return, -asset_id) ordering picks the leader
-    with the smallest id on ties; being an aggregate, it is pre-combined
-    map-side instead of buffering a whole date in one window partition.
+    with the smallest id on ties. The same pass gives the sector's mean, and all of
+    it is pre-combined map-side.
     """
-    md = MarketData(spark, data_dir)
-    r = xs.add_cross_sectional_features(_returns_with_sector(md), broadcast=md.broadcast_means)
+    r = _returns_with_sector(MarketData(spark, data_dir))
     r = r.where(F.col("sector").isNotNull() & F.col("return_1d").isNotNull())
     best = F.max(F.struct(
-        F.col("return_1d").alias("r"), (-F.col("asset_id")).alias("neg_id"),
-        F.col("asset_id").alias("asset_id"),
-        F.col("sector_return_1d").alias("s"),
-        F.col("relative_return_vs_sector").alias("rel")))
-    g = r.groupBy("trading_date", "sector").agg(best.alias("b"), F.count(F.lit(1)).alias("n_assets"))
+        F.col("return_1d").alias("r"), (-F.col("asset_id")).alias("neg_id"), F.col("asset_id").alias("asset_id")))
+    g = r.groupBy("trading_date", "sector").agg(
+        best.alias("b"), F.avg("return_1d").alias("sector_return_1d"), F.count(F.lit(1)).alias("n_assets"))
     return g.select("trading_date", "sector", F.col("b.asset_id").alias("asset_id"),
-                    F.col("b.r").alias("return_1d"), F.col("b.s").alias("sector_return_1d"),
-                    F.col("b.rel").alias("relative_return_vs_sector"), "n_assets")
+                    F.col("b.r").alias("return_1d"), "sector_return_1d",
+                    (F.col("b.r") - F.col("sector_return_1d")).alias("relative_return_vs_sector"), "n_assets")
 
 
 SECTOR_DAILY_LEADERS_SQL = _XS_PREFIX + """, ranked AS (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import dataset as ds_ops
 from tidemark.operators import metrics
 from tidemark.operators import split as split_ops
+from tidemark.operators.indicators import compute_features
 from tidemark.plans.context import MarketData
 from tidemark.plans.reference_sql import DATASET_PREFIX
 from tidemark.session import scratch_path
@@ -72,7 +73,7 @@ BUILD_TRAINING_DATASET_SQL = DATASET_PREFIX + "SELECT * FROM ds"
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, bars loaded, rows dropped and kept, date range, assets kept."""
     md = MarketData(spark, data_dir)
-    return ds_ops.dataset_summary(md.raw_prices(), md.feature_table())
+    return ds_ops.dataset_summary(md.raw_prices(), compute_features(md.bars()))
 
 
 DATASET_SUMMARY_SQL = DATASET_PREFIX + """SELECT
@@ -88,7 +89,7 @@ DATASET_SUMMARY_SQL = DATASET_PREFIX + """SELECT
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset report with the distinct-asset count estimated by a sketch."""
     md = MarketData(spark, data_dir)
-    return ds_ops.approx_dataset_summary(md.raw_prices(), md.feature_table())
+    return ds_ops.approx_dataset_summary(md.raw_prices(), compute_features(md.bars()))
 
 
 def dataset_asset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
