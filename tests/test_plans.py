@@ -16,14 +16,13 @@ def test_dataset_plan_is_jvm_only_and_prunes_columns(spark, sf_dir):
     assert "vwap" not in plan and "trade_count" not in plan
 
 
-def test_dataset_plan_shuffles_bars_twice(spark, sf_dir):
+def test_dataset_plan_shuffles_bars_twice_in_each_branch(spark, sf_dir):
     md = MarketData(spark, sf_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(ds_ops.build_dataset(md.feature_table()))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One exchange on the bar key for the version merge, one on the asset for the
-    # windows; the means aggregate adds only small exchanges on (date, sector).
-    assert plan.count("hashpartitioning(asset_id#") >= 1
-    assert "hashpartitioning(asset_id" in plan and "hashpartitioning(trading_date" in plan
+    # One exchange on the bar key for the version merge and one on the asset for the
+    # windows, for the dataset's rows and again for the close prices behind the means.
+    assert plan.count("hashpartitioning(asset_id#") == 4
