@@ -72,7 +72,7 @@ def train_direction_model_job(spark: SparkSession, data_dir: str,
         log.info("%s rows: %d, dropped for missing features: %d", side, n, dropped)
     split_day = split_ops.split_date(sided).first()["split_date"]
 
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = mdl.arranged(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         full = mdl.train_classifier(train, params)
