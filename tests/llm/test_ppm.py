@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import tidemark.llm.ppm as ppm
@@ -69,15 +70,37 @@ def test_scores_equal_plain_versions(docs_of):
     assert ppm.score_texts(docs.limit(0), ppm.learn(docs)).count() == 0
 
 
-def test_probabilities_add_up_when_rare_contexts_are_left_out(docs_of, monkeypatch):
-    monkeypatch.setattr(ppm, "HELD_ENTRIES", 200)
-    model = ppm.learn(docs_of(TEXTS))
-    assert len(model.words) < model.distinct and all(len(x.grams) <= 200 for x in model.trie.levels)
+def test_rare_contexts_and_words_count_in_full(docs_of, monkeypatch):
+    for name, value in {"HELD_ENTRIES": 20, "GRAMS": 30, "PIECE_BYTES": 40, "PART_BYTES": 100}.items():
+        monkeypatch.setattr(ppm, name, value)
+    docs = docs_of([(k, t, "train" if k % 3 else "test") for k, t in enumerate(TEXTS)])
+    model = ppm.learn(docs.where("source = 'train'"))
+    assert len(model.words) < model.distinct and len(model.trie.levels) == ppm.SHORT + 1
+    check(docs, [t for k, t in enumerate(TEXTS) if k % 3], TEXTS)
+
+
+def test_probabilities_add_up():
+    text = np.frombuffer(b"".join(symbols(t) for t in TEXTS), np.uint8)
+    codes = ppm.gram_codes(text, np.cumsum([len(symbols(t)) for t in TEXTS]), ppm.ORDER)
+    trie = ppm.ContextTrie(codes, np.ones(len(codes)))
     for context in (b"\xff" * 6, b"he cat", b" on th", b"zzzzzz", b" the q"):
         codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert math.isclose((10 ** model.trie.log10(codes)).sum(), 1, rel_tol=1e-9)
-    texts = {r.id: r for r in ppm.score_texts(docs_of(TEXTS), model).collect()}
-    assert all(texts[k].n_known == len(tokens(t)) for k, t in enumerate(TEXTS))
+        assert math.isclose((10 ** trie.log10(codes)).sum(), 1, rel_tol=1e-9)
+
+
+def test_a_bucket_may_span_batches():
+    text = np.frombuffer(b"".join(symbols(t) for t in TEXTS), np.uint8)
+    codes = ppm.gram_codes(text, np.cumsum([len(symbols(t)) for t in TEXTS]), ppm.ORDER)
+    short = ppm.ContextTrie(codes, np.ones(len(codes)), ppm.SHORT)
+    rank, buckets, ends = ppm._dealt(codes)
+    keys, ones = ppm._packed(codes[rank], ends), ppm._packed(np.ones(len(codes), np.int64), ends)
+    rows = sorted([(b, p, k.as_py(), n.as_py() if p < 0 else None) for b, k, n in zip(buckets.tolist(), keys, ones) for p in (-1, 0, 1)], key=lambda r: r[:2])
+    batches = [pa.RecordBatch.from_pylist([{"key": b, "part": p if p >= 0 else None, "keys": k, "counts": n}], pa.schema(
+        [("key", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])) for b, p, k, n in rows]
+    found = pa.Table.from_batches(ppm._look_up(batches, short))
+    got, scores = ppm._unpacked(found.column("keys"), np.uint64)[0], ppm._unpacked(found.column("scores"), np.float64)[0]
+    assert len(got) == 2 * len(codes)
+    np.testing.assert_allclose(scores, ppm.ContextTrie(codes, np.ones(len(codes))).log10(got))
 
 
 def test_held_out_documents_are_predicted_better_than_by_word_counts(spark):

@@ -7,29 +7,39 @@ words with one blank between them and an end sign; the score is the sum of log10
 
 Beside it stands a base score, from add-one word frequencies, to compare the model with.
 
-Contexts and words seen less than once in a fixed share of all positions are left to shorter contexts and to
-a join. So what every task holds has a bound that the corpus does not move, and all else is counted in full.
+Every context counts, however rare. Tasks hold only contexts of up to two bytes, which are few in any corpus,
+and words that make up a fixed share of all positions. Longer contexts are dealt into buckets by the three bytes they end in.
+So one task has all that the bytes seen there need. It gets each part's distinct byte strings, and the part their scores.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, id_and_text, text_chunks, word_spans
+from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, id_and_text, mix, text_chunks, word_spans
 from tidemark.session import scratch_path
 
 ORDER = 6
 FOLDS, HELD_OUT_FOLD = 7, 2
-# An entry that every task holds makes up at least this share of all positions, so there are at most as many.
+# A word that every task holds makes up at least this share of all positions, so there are at most as many.
 HELD_ENTRIES = 1 << 21
+# The longest contexts that every task holds.
+SHORT = 2
+BUCKETS = 1 << 10
+# Bytes of text normalised at a time, bytes of text that look up their grams together, and grams handled at a time.
+PIECE_BYTES, PART_BYTES, GRAMS = 2 << 20, 64 << 20, 1 << 21
+# Cells of grams unpacked together.
+CELLS = 128
 BLANK, END = 0x20, 0xFF  # 0xFF is in no UTF-8 text
 END_WORD = 0
 
@@ -80,6 +90,16 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, len(keys))
 
 
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and the sum of each one's counts."""
+    if not len(codes):
+        return codes, counts
+    rank = np.argsort(codes)
+    codes = codes[rank]
+    first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+    return codes[first], np.add.reduceat(counts[rank], first)
+
+
 @dataclass
 class _Level:
     grams: np.ndarray
@@ -87,33 +107,24 @@ class _Level:
     contexts: np.ndarray
     totals: np.ndarray
     kinds: np.ndarray
-    # Occurrences of the context whose next byte is not among the grams.
-    unlisted: np.ndarray
     # What the same next bytes count in the context one byte shorter.
     ruled_out: np.ndarray
 
 
 class ContextTrie:
-    """Byte contexts by length. ``levels`` has, from length 0 on, the codes and counts of contexts with a next
-    byte, and the codes and full counts of contexts. What a context's known next bytes don't account for is left to
-    shorter contexts, as novel bytes are."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        self.levels: list[_Level] = []
-        for k, (codes, counts, whole_codes, wholes) in enumerate(levels):
-            rank = np.argsort(codes)
-            codes, counts = codes[rank], counts[rank].astype(np.float64)
-            contexts, first = np.unique(codes >> np.uint64(8), return_index=True)
-            ruled = np.zeros(len(codes))
-            if k:
-                lower = self.levels[-1]
-                ruled = np.append(lower.counts, 0)[_find(lower.grams, codes & np.uint64(256 ** k - 1))]
-            rank = np.argsort(whole_codes)
-            wholes = wholes[rank][_find(whole_codes[rank], contexts)].astype(np.float64)
-            kinds = np.diff(np.append(first, len(codes)))
-            add = (lambda x: np.add.reduceat(x, first)) if len(codes) else (lambda x: x)
-            self.levels.append(_Level(codes, np.append(counts, 0), contexts, np.append(wholes, 0), np.append(kinds, 0).astype(np.float64),
-                                      np.append(wholes - add(counts), 0), np.append(add(ruled), 0)))
+    """Byte contexts up to the length ``order`` with the counts of their next bytes, from the codes and counts of grams.
+
+    The contexts that ``shorter`` has are taken from there, so the grams may be all those with some longer contexts only."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER, shorter: ContextTrie | None = None):
+        self.levels: list[_Level] = list(shorter.levels) if shorter else []
+        for k in range(len(self.levels), order + 1):
+            grams, n = _summed(codes & np.uint64(256 ** (k + 1) - 1), counts.astype(np.float64))
+            contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
+            ruled = self.levels[-1].counts[_find(self.levels[-1].grams, grams & np.uint64(256 ** k - 1))] if k else np.zeros(len(grams))
+            add = (lambda x: np.add.reduceat(x, first)) if len(grams) else (lambda x: x)
+            self.levels.append(_Level(grams, np.append(n, 0), contexts, np.append(add(n), 0),
+                                      np.append(np.diff(np.append(first, len(grams))), 0).astype(np.float64), np.append(add(ruled), 0)))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each code's last byte after the bytes before it."""
@@ -124,8 +135,8 @@ class ContextTrie:
             level = self.levels[k]
             gram = codes[left] & np.uint64(256 ** (k + 1) - 1)
             context = _find(level.contexts, gram >> np.uint64(8))
-            novel = level.kinds[context] - out_kinds + 2 * level.unlisted[context]
-            known = (context < len(level.contexts)) & (novel > 0)
+            novel = level.kinds[context] - out_kinds
+            known = novel > 0
             whole = np.where(known, 2 * (level.totals[context] - out_n), 1)
             count = level.counts[_find(level.grams, gram)]
             seen = known & (count > 0)
@@ -137,20 +148,91 @@ class ContextTrie:
         return out
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Rows of 64-bit values as compressed cells, from all values and each row's end.
+
+    Whole numbers are stored byte by byte, first all lowest bytes: in sorted codes most bytes repeat the one before."""
+    cells = []
+    for part in np.split(values, ends[:-1]):
+        raw = part.tobytes() if part.dtype.kind == "f" else part.view(np.uint8).reshape(-1, 8).T.tobytes()
+        cells.append(len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True))
+    return pa.array(cells[:len(ends)], pa.binary())
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of such cells, and each row's end."""
+    found = [np.zeros(0, kind)]
+    for cell in column.to_pylist():
+        raw = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8], "little"), "zstd"), np.uint8)
+        found.append((raw if kind is np.float64 else np.ascontiguousarray(raw.reshape(8, -1).T).ravel()).view(kind))
+    return np.concatenate(found), np.cumsum([len(x) for x in found[1:]], dtype=np.int64)
+
+
+def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the codes by bucket, the buckets, and each one's end. Codes with the same three bytes before the last share one."""
+    near = (codes >> np.uint64(8)) & np.uint64(256 ** (SHORT + 1) - 1)
+    bucket = mix(near) % np.uint64(BUCKETS)
+    rank = np.argsort(bucket << np.uint64(32) | near, kind="stable")
+    sizes = np.bincount(bucket.astype(np.int64), minlength=BUCKETS)
+    buckets = np.flatnonzero(sizes)
+    return rank, buckets, np.cumsum(sizes[buckets])
+
+
+def _distinct(symbols: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.sort(gram_codes(symbols, text_ends, ORDER))
+    first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+    return codes[first], np.diff(np.append(first, len(codes)))
+
+
+class _GramCounts:
+    """Distinct codes and their counts, summed up whenever enough have come together."""
+
+    def __init__(self) -> None:
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self._size = 0
+
+    def add(self, codes: np.ndarray, counts: np.ndarray) -> int:
+        """The number of codes held after adding some."""
+        self._waiting.append((codes, counts))
+        self._size += len(codes)
+        if self._size > 2 * GRAMS:
+            self._waiting = [self.sums()]
+            self._size = len(self._waiting[0][0])
+        return self._size
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        return _summed(*(np.concatenate(x) for x in zip(*self._waiting))) if self._waiting else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+WORD, SHORT_GRAM, BUCKET = range(3)
+_TALLY = pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, at in text_chunks(batches, 2 << 20):
+    """Counts of words and of short grams by key, and those of the longest grams by bucket."""
+    def rows(kind: int, key: np.ndarray, n: np.ndarray, *packed: pa.Array) -> pa.RecordBatch:
+        packed = packed or (pa.nulls(len(key), pa.binary()),) * 2
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.astype(np.int64)), pa.array(n), *packed], schema=_TALLY)
+
+    def grams(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield rows(SHORT_GRAM, *_summed(codes & np.uint64(256 ** (SHORT + 1) - 1), counts))
+        rank, buckets, ends = _dealt(codes)
+        yield rows(BUCKET, buckets, np.diff(ends, prepend=0), _packed(codes[rank], ends), _packed(counts[rank], ends))
+
+    held = _GramCounts()
+    for _, data, at in text_chunks(batches, PIECE_BYTES):
         symbols, ends, words, _ = normal_bytes(data, at)
-        words = np.append(words, np.full(len(ends), END_WORD))
-        for kind, keys in ((0, words), (1, gram_codes(symbols, ends, ORDER).view(np.int64))):
-            index, distinct = pd.factorize(keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(distinct), kind, np.int32)), pa.array(distinct), pa.array(np.bincount(index, minlength=len(distinct)))],
-                ["kind", "key", "n"])
+        index, distinct = pd.factorize(np.append(words, np.full(len(ends), END_WORD)))
+        yield rows(WORD, distinct, np.bincount(index, minlength=len(distinct)))
+        if held.add(*_distinct(symbols, ends)) > 2 * GRAMS:
+            yield from grams(*held.sums())
+            held = _GramCounts()
+    yield from grams(*held.sums())
 
 
 @dataclass
 class LanguageStatistics:
-    """The trie, the frequent words' counts, the corpus totals, and the table of all words' counts."""
+    """The short contexts, the frequent words' counts, the corpus totals, and the tables of all words' and all grams' counts."""
 
     trie: ContextTrie
     words: np.ndarray
@@ -158,34 +240,81 @@ class LanguageStatistics:
     tokens: int
     distinct: int
     table: str
+    grams: str
 
 
 def learn(docs: DataFrame, text_col: str = "text") -> LanguageStatistics:
     """Count all words and byte contexts of ``docs``; a null text counts as empty."""
     spark = docs.sparkSession
-    path = scratch_path(spark, "corpus-counts")
+    path, table = scratch_path(spark, "corpus-counts"), scratch_path(spark, "word-counts")
     texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    texts.mapInArrow(_tally, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")) \
-        .write.partitionBy("kind").parquet(path)
-    counts = spark.read.schema("key long, n long, kind int").parquet(path)
-    totals = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-
-    def frequent(rows: DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        least = totals[kind].n / HELD_ENTRIES if kind in totals else 0
-        held = rows.where(F.col("n") >= least).toPandas()
-        return held["key"].to_numpy(np.int64), held["n"].to_numpy(np.int64)
-
-    grams = counts.where("kind = 1")
-    levels = []
-    for k in range(ORDER + 1):
-        short = grams.groupBy(F.col("key").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        contexts = short.groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n"))
-        (codes, n), (whole_codes, wholes) = frequent(short, 1), frequent(contexts, 1)
-        levels.append((codes.view(np.uint64), n, whole_codes.view(np.uint64), wholes))
-    words, n = frequent(counts.where("kind = 0").select("key", "n"), 0)
-    rank = np.argsort(words)
-    return LanguageStatistics(ContextTrie(levels), words[rank], n[rank], int(totals[0].n) if 0 in totals else 0,
-                              int(totals[0].distinct) if 0 in totals else 0, path)
+    texts.mapInArrow(_tally, "kind int, key long, n long, keys binary, counts binary").write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    def summed(kind: int) -> DataFrame:
+        return counts.where(F.col("kind") == kind).groupBy("key").agg(F.sum("n").alias("n"))
+
+    summed(WORD).write.parquet(table)
+    all_words = spark.read.parquet(table)
+    tokens, distinct = all_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    short = summed(SHORT_GRAM).toPandas()
+    held = all_words.where((F.col("n") >= tokens / HELD_ENTRIES) | (F.col("key") == END_WORD)).toPandas().sort_values("key")
+    return LanguageStatistics(ContextTrie(short["key"].to_numpy(np.uint64), short["n"].to_numpy(np.int64), SHORT),
+                              held["key"].to_numpy(np.int64), held["n"].to_numpy(np.int64), tokens, distinct, table, path)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed pieces of the rows, with the number of the part in which their texts look up their grams."""
+    part, size = TaskContext.get().partitionId() << 32, 0
+    for batch, data, _ in text_chunks(batches, PIECE_BYTES):
+        if size + len(data) > PART_BYTES and size:
+            part, size = part + 1, 0
+        size += len(data)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "rows"])
+
+
+def _pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows of such pieces, with the bytes and offsets of their texts."""
+    for cell in column:
+        yield from text_chunks(pa.ipc.open_stream(cell.as_buffer()), PIECE_BYTES)
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each part, by bucket."""
+    rows = (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
+    for part, pieces in groupby(rows, lambda row: row.column("part")[0].as_py()):
+        held = _GramCounts()
+        for piece in pieces:
+            for _, data, at in _pieces(piece.column("rows")):
+                held.add(*_distinct(*normal_bytes(data, at)[:2]))
+        codes = held.sums()[0]
+        rank, buckets, ends = _dealt(codes)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), part)), _packed(codes[rank], ends), pa.nulls(len(buckets), pa.binary())],
+                                         ["key", "part", "keys", "counts"])
+
+
+def _look_up(batches: Iterable[pa.RecordBatch], short: ContextTrie) -> Iterator[pa.RecordBatch]:
+    """Scores of the wanted grams. Rows come by bucket, and in each bucket the learned counts, which have no part, come first."""
+    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    bucket = None
+    for batch in (b.slice(k, CELLS) for b in batches for k in range(0, b.num_rows, CELLS)):
+        learned = batch.filter(batch.column("part").is_null())
+        wanted = batch.filter(batch.column("part").is_valid())
+        more, ends = _unpacked(learned.column("keys"), np.uint64)
+        codes, counts = np.concatenate([codes, more]), np.concatenate([counts, _unpacked(learned.column("counts"), np.int64)[0]])
+        owner = np.append(np.full(len(codes) - len(more), -1 if bucket is None else bucket),
+                          np.repeat(learned.column("key").to_numpy(), np.diff(ends, prepend=0)))
+        if wanted.num_rows:
+            trie = ContextTrie(codes, counts, shorter=short)
+            keys, ends = _unpacked(wanted.column("keys"), np.uint64)
+            scores = np.concatenate([trie.log10(keys[k:k + GRAMS // 8]) for k in range(0, len(keys), GRAMS // 8)])
+            yield pa.RecordBatch.from_arrays([wanted.column("part"), wanted.column("keys"), _packed(scores, ends)], ["part", "keys", "scores"])
+        # The last bucket may go on in the next batch.
+        bucket = batch.column("key")[-1].as_py()
+        codes, counts = _summed(codes[owner == bucket], counts[owner == bucket])
 
 
 def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,16 +324,21 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
     A model of no texts gives every byte the same probability.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.trie, model.words, np.log10(model.counts + 1.0)))
+    short = spark.sparkContext.broadcast(model.trie)
+    shared = spark.sparkContext.broadcast((model.words, np.log10(model.counts + 1.0)))
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known_words, logs = shared.value
+    def score(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        known_words, logs = shared.value
         logs = np.append(logs, 0.0)
-        for batch, data, at in text_chunks(batches, 2 << 20):
+        codes, scores = _unpacked(grams.column("keys"), np.uint64)[0], _unpacked(grams.column("scores"), np.float64)[0]
+        rank = np.argsort(codes)
+        codes, scores = codes[rank], scores[rank]
+        out = []
+        for batch, data, at in _pieces(texts.column("rows")):
             symbols, ends, words, counts = normal_bytes(data, at)
             index, distinct = pd.factorize(gram_codes(symbols, ends, ORDER))
-            sums = np.concatenate([[0.0], np.cumsum(trie.log10(distinct)[index])])
+            sums = np.concatenate([[0.0], np.cumsum(scores[np.searchsorted(codes, distinct)][index])])
             index, distinct = pd.factorize(np.append(words, END_WORD))
             found = _find(known_words, distinct)[index]
             end, found = found[-1], found[:-1]
@@ -214,17 +348,24 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
             known = np.concatenate([[0], np.cumsum(held)])
             rest = words[~held]
             rare = pa.ListArray.from_arrays(pa.array(np.append(0, (stops - known[stops])).astype(np.int32)), pa.array(rest))
-            yield pa.RecordBatch.from_arrays(
+            out.append(pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts + 1), pa.array(known[stops] - known[stops - counts] + int(end < len(known_words))),
                  pa.array(word_sums[stops] - word_sums[stops - counts] + logs[end]), pa.array(sums[ends] - sums[np.append(0, ends[:-1])]), rare],
-                ["id", "n_tokens", "n_known", "logs", "score", "rare"])
-
-    path = scratch_path(spark, "text-scores")
-    id_and_text(docs, id_col, text_col).mapInArrow(
+                ["id", "n_tokens", "n_known", "logs", "score", "rare"]))
+        return pa.Table.from_batches(out)
+
+    parts, path = scratch_path(spark, "text-parts"), scratch_path(spark, "text-scores")
+    id_and_text(docs, id_col, text_col).mapInArrow(_in_parts, "part long, rows binary").write.parquet(parts)
+    texts = spark.read.parquet(parts)
+    learned = spark.read.parquet(model.grams).where(F.col("kind") == BUCKET).select("key", F.lit(None).cast("long").alias("part"), "keys", "counts")
+    grams = texts.mapInArrow(_wanted, "key long, part long, keys binary, counts binary").union(learned) \
+        .repartition("key").sortWithinPartitions("key", F.asc_nulls_first("part")) \
+        .mapInArrow(lambda batches: _look_up(batches, short.value), "part long, keys binary, scores binary")
+    texts.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(
         score, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    table = spark.read.schema("key long, n long, kind int").parquet(model.table).where("kind = 0").select("key", "n")
+    table = spark.read.parquet(model.table)
     rare = rows.select("row", F.explode("rare").alias("key")).join(table, "key") \
         .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
     unit = float(np.log10(model.tokens + model.distinct + 1))
