@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import tidemark.llm.decontaminate as decontamination
 from tidemark.llm.decontaminate import decontaminate, scan_benchmark
 
 
@@ -43,6 +44,11 @@ def test_hits_equal_those_of_all_windows(spark, docs_of, window, letters):
         assert (got.n_words, got.n_hit, [i for i in got["items"]]) == (*want[:2], [i for i in want[2] if i != "None"])
 
 
+def test_large_item_tables_are_scanned_for_in_sets(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 250)
+    test_hits_equal_those_of_all_windows(spark, docs_of, 4, 2)
+
+
 def test_spans_go_and_clean_texts_stay(spark, docs_of):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     texts = [None, "", "clean text, untouched.", "Before: " + "own words " * 10 + item.upper() + "! After.", item, "x " + item]

@@ -9,15 +9,16 @@ that is shorter than the window.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.textbytes import LOWER_BYTES, flat_text, text_chunks, word_spans
+from tidemark.session import scratch_path
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
@@ -140,27 +141,37 @@ def _without(raw: bytes, hit: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return b"".join([*kept, raw[at:end]]).decode()
 
 
-def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                   item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Add the struct ``benchmark_hits`` to every row: n_words, n_hit, items and clean_text.
+_MARKS = "struct<words:binary,items:array<string>>"
+_HITS = "struct<n_words:long,n_hit:long,items:array<string>,clean_text:string>"
 
-    Items shorter than the window count as one window. ``items`` has the distinct ids, as strings, of those found;
-    items without an id are matched but not listed. ``clean_text`` is the text without its hit words and what
-    lies between them, or null if there are none. A null or wordless text has no words; a null or wordless item
-    has no windows. The items must fit in ``MAX_ITEM_BYTES``, as every task holds their automaton.
-    """
-    items = benchmark.select(benchmark[item_col].cast("string").alias("item"), benchmark[item_text_col].alias("text"))
-    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
-        raise ValueError("the test items are too large for one automaton; scan them in several sets")
-    rows = sorted(items.distinct().collect(), key=lambda r: (r.item or "", r.text or ""))
-    shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([tuple(r) for r in rows], window))
 
-    @F.arrow_udf("struct<n_words:long,n_hit:long,items:array<string>,clean_text:string>")
+def _item_sets(items: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The distinct items in sets of up to ``MAX_ITEM_BYTES``, at least one set; a larger item is a set of its own."""
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= MAX_ITEM_BYTES:
+        yield [tuple(r) for r in sorted(items.distinct().collect(), key=lambda r: (r.item or "", r.text or ""))]
+        return
+    own, size = [], 0
+    for row in items.distinct().toLocalIterator():
+        more = len((row.text or "").encode())
+        if own and size + more > MAX_ITEM_BYTES:
+            yield own
+            own, size = [], 0
+        own.append(tuple(row))
+        size += more
+    yield own
+
+
+def _scanner(spark: SparkSession, items: list[tuple[str | None, str | None]], window: int, last: bool) -> Callable[[Column], Column]:
+    """A function of texts and what earlier sets of items marked in them; it gives the hits, or before the last set the marks."""
+    shared = spark.sparkContext.broadcast(ItemAutomaton(items, window))
+
+    @F.arrow_udf(_HITS if last else _MARKS)
     def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = shared.value
         for column in columns:
-            parts = []
-            for _, data, at in text_chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
+            parts, done = [], 0
+            marks, names = (column.field("earlier").field(k) for k in range(2))
+            for _, data, at in text_chunks([pa.RecordBatch.from_arrays([column.field("text")], ["text"])]):
                 words, starts, ends, counts = words_of(data, at)
                 codes = pc.fill_null(pc.index_in(words, automaton.vocabulary), -1).to_numpy()
                 hit = np.zeros(len(codes), bool)
@@ -177,18 +188,56 @@ def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
                 long = end - begin >= automaton.least
                 for a, b, row in zip(begin[long].tolist(), end[long].tolist(), np.searchsorted(stops, begin[long], "right").tolist()):
                     automaton.scan(codes[a:b].tolist(), hit, a, found[row])
+                for row, (stop, n) in enumerate(zip(stops.tolist(), counts.tolist())):
+                    if (before := marks[done + row].as_py()) is not None:
+                        hit[stop - n:stop] |= np.unpackbits(np.frombuffer(before, np.uint8), count=n).astype(bool)
+                        found[row].update(names[done + row].as_py())
+                done += len(counts)
+                listed = pa.array([sorted(f) for f in found], pa.list_(pa.string()))
+                if not last:
+                    packed = [np.packbits(hit[b - n:b]).tobytes() for b, n in zip(stops.tolist(), counts.tolist())]
+                    parts.append(pa.StructArray.from_arrays([pa.array(packed, pa.binary()), listed], ["words", "items"]))
+                    continue
                 sums = np.concatenate([[0], np.cumsum(hit)])
                 n_hit = sums[stops] - sums[stops - counts]
                 raw = data.tobytes()
                 clean = [_without(raw, hit[b - n:b], starts[b - n:b], ends[b - n:b], int(at[k]), int(at[k + 1])) if h else None
                          for k, (b, n, h) in enumerate(zip(stops.tolist(), counts.tolist(), n_hit.tolist()))]
                 parts.append(pa.StructArray.from_arrays(
-                    [pa.array(counts, pa.int64()), pa.array(n_hit, pa.int64()), pa.array([sorted(f) for f in found], pa.list_(pa.string())),
+                    [pa.array(counts, pa.int64()), pa.array(n_hit, pa.int64()), listed,
                      pa.array(clean, pa.string())], ["n_words", "n_hit", "items", "clean_text"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-                [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("clean_text", pa.string())]))
+                [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("clean_text", pa.string())]
+                if last else [("words", pa.binary()), ("items", pa.list_(pa.string()))]))
 
-    return docs.withColumn("benchmark_hits", scan(docs[text_col]))
+    return scan
+
+
+def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                   item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Add the struct ``benchmark_hits`` to every row: n_words, n_hit, items and clean_text.
+
+    Items shorter than the window count as one window. ``items`` has the distinct ids, as strings, of those found;
+    items without an id are matched but not listed. ``clean_text`` is the text without its hit words and what
+    lies between them, or null if there are none. A null or wordless text has no words; a null or wordless item
+    has no windows. Tasks hold the automaton of up to ``MAX_ITEM_BYTES`` of items at a time; more items are scanned
+    for in several passes, and the rows stored between them.
+    """
+    items = benchmark.select(benchmark[item_col].cast("string").alias("item"), benchmark[item_text_col].alias("text"))
+    spark = docs.sparkSession
+    column = docs[text_col]
+    sets = _item_sets(items)
+    own, following = next(sets), next(sets, None)
+    earlier = F.lit(None).cast(_MARKS)
+    while following is not None:
+        path = scratch_path(spark, "benchmark-marks")
+        docs.withColumn("benchmark_marks", _scanner(spark, own, window, False)(F.struct(column.alias("text"), earlier.alias("earlier")))) \
+            .write.parquet(path)
+        docs = spark.read.parquet(path)
+        column, earlier = docs[text_col], docs["benchmark_marks"]
+        own, following = following, next(sets, None)
+    scan = _scanner(spark, own, window, True)
+    return docs.withColumn("benchmark_hits", scan(F.struct(column.alias("text"), earlier.alias("earlier")))).drop("benchmark_marks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
