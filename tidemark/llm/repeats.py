@@ -3,9 +3,8 @@
 A string of 400 bytes is found again by its anchor: the 100-byte gram in it with the least hash, which is the same
 wherever the string occurs. Neighbouring strings mostly share their anchor and form one stretch of text. Stretches
 that are equal as a whole, as in copied documents, need no further look. One copy of each different
-stretch around a shared anchor is compared byte by byte: all strings are put in suffix order, equal ones by their place in the
-corpus, so that the previous and next smaller positions are neighbours there, and a longest previous factor of 400 bytes
-or more marks a later copy. Anchors with too many different stretches for one task compare hashes of their
+stretch around a shared anchor is compared byte by byte: all its strings of 400 bytes are sorted, and equal neighbours are
+copies of each other. Anchors with too many different stretches for one task compare hashes of their
 strings instead, in a grouping that Spark spreads.
 """
 
