@@ -11,8 +11,9 @@ ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     # Made-up documents: clean ones, a near copy, a test passage, letterless and null rows, repeated rows.
     clean = [f"the story number {k} tells of " + " ".join(f"thing{k}x{j}" for j in range(40)) for k in range(12)]
+    host = "an essay about " + " ".join(f"subject{j}" for j in range(40))
     rows = [(k, t, "en", "ab"[k % 2], len(t)) for k, t in enumerate(clean)]
-    rows += [(20, clean[3] + " end", "en", "a", 1), (21, clean[4] + " " + ITEM + " more", "en", "b", 1), (22, None, None, None, None),
+    rows += [(20, clean[3] + " end", "en", "a", 1), (21, host + " " + ITEM + " more", "en", "b", 1), (22, None, None, None, None),
              (23, "123 !!", "en", "a", 6), (0, clean[0], "en", "a", len(clean[0])), (None, "a row without an id", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -12,7 +12,7 @@ from tidemark.llm.huffman import Codebook, code_lengths
 from tidemark.llm.textbytes import flat_text
 from tidemark.llm.tokencounts import count_tokens
 from tidemark.llm.tokenfiles import read_token_files, token_file_report, write_token_files
-from tidemark.llm.tokenize import TextEncoder
+from tidemark.llm.tokenize import TextEncoder, read_tokenizer
 
 # Made-up texts with odd spacing, marks, scripts and special strings.
 ODD_TEXTS = [None, "", " ", "a", "it's 3x5, we'll see...'re", "a  b \n\n c\n d\t\te", "<|endoftext|> <|endoftext|>x",
@@ -35,6 +35,21 @@ def test_encoder_equals_library_on_random_texts(definition):
         assert ids[at[k]:at[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_word_tokenizer_equals_library_on_random_texts(name):
+    import pyarrow as pa
+    rng = random.Random(6)
+    signs = "ab ZÉ09 .,'\n\t\r-(é \u00a0ßİΣς\u3000“”\u1680яо世\u0301½ srtdvlm\x1f\x00|"
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(3000)] + [t or "" for t in ODD_TEXTS]
+    texts += ["<|startoftext|>a <|ENDOFTEXT|>"]
+    definition = read_tokenizer(name=name)
+    library = Tokenizer.from_str(definition)
+    for part in (texts[:3000], texts[3000:]):
+        ids, at = TextEncoder(definition).encode(*flat_text(pa.array(part)))
+        for k, text in enumerate(part):
+            assert ids[at[k]:at[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_counts_and_cache(docs_of, definition, tmp_path):
     cache = str(tmp_path / "cache")
     docs = docs_of([*ODD_TEXTS, "again", "again"])

@@ -210,7 +210,8 @@ def _scanner(spark: SparkSession, items: list[tuple[str | None, str | None]], wi
                 [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("clean_text", pa.string())]
                 if last else [("words", pa.binary()), ("items", pa.list_(pa.string()))]))
 
-    return scan
+    # Spark would otherwise scan once for a filter on the hits and once more for the hits.
+    return scan.asNondeterministic()
 
 
 def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.huffman import BLOCK_IDS, Codebook, code_lengths
 from tidemark.llm.textbytes import id_and_text, text_chunks
-from tidemark.llm.tokenize import encoder, read_tokenizer
+from tidemark.llm.tokenize import encoder, forget_encoders, read_tokenizer
 from tidemark.session import scratch_path
 
 END_ID = 0
@@ -84,6 +84,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_col: str =
         .coalesce(1).write.parquet(f"{path}/codes")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         book, before = Codebook(lengths), 0
         for whole in batches:
             for k in range(0, whole.num_rows, CODED_ROWS):

@@ -1,10 +1,10 @@
 """Exact token ids from the tokenizers library, at the cost of each task's distinct pieces.
 
-A byte-level BPE splits a text into pieces before it merges bytes, and the ids of a text are those
+A BPE splits a text into pieces before it merges bytes, and the ids of a text are those
 of its pieces in order. Many of the split points follow from two neighbouring
 ASCII bytes alone. Texts are cut there, each distinct cut is encoded once, and the
-ids are put together again. Texts that hold an added token, and all texts of other kinds of
-tokenizer, go through the library whole.
+ids are put together again. This holds for byte-level tokenizers and for those that lower-case words and drop
+white space. Texts that hold an added token, and all texts of other kinds of tokenizer, go through the library whole.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[0xC2, 0x80, 0x81, 0x9A]] = True
 
 KNOWN_PIECES = 300_000
+# How tokenizers with word ends split a text: contractions, letters, single digits and other signs, no white space.
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class TextEncoder:
@@ -48,9 +50,12 @@ class TextEncoder:
         spec = json.loads(definition)
         split = spec.get("pre_tokenizer") or {}
         self._added = [t["content"].encode() for t in spec.get("added_tokens", [])]
-        self._in_pieces = (spec["model"]["type"] == "BPE" and not spec.get("normalizer")
-                           and split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                           and not split.get("add_prefix_space")
+        steps = [s.get("type") for s in (spec.get("normalizer") or {}).get("normalizers", [])]
+        words = (steps == ["NFC", "Replace", "Lowercase"] and split.get("type") == "Sequence"
+                 and split["pretokenizers"][0].get("pattern") == {"Regex": _WORD_SPLIT})
+        bytewise = (not spec.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                    and not split.get("add_prefix_space"))
+        self._in_pieces = (spec["model"]["type"] == "BPE" and (words or bytewise)
                            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])))
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
@@ -124,7 +129,12 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON definition; by default byte_bpe_50k.json in TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def forget_encoders() -> None:
+    """Give the memory of this process's known pieces back, in tasks that follow the tokenising."""
+    _encoders.clear()
+
+
+def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's JSON definition; by default the one called ``name`` in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
