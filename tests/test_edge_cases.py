@@ -136,7 +136,7 @@ def test_metrics_example(spark):
                                    "label int, prob_up double")
     classified = metrics.predict_class(scored)
     assert metrics.accuracy(classified).first()["accuracy"] == pytest.approx(0.6)
-    assert metrics.exact_auc(classified) == pytest.approx(0.75)
+    assert metrics.evaluation(classified).first()["auc"] == pytest.approx(0.75)
     assert metrics.binned_auc(classified, bins=10).first()["approx_auc"] == pytest.approx(0.75, rel=0.01)
     b = metrics.majority_baseline(classified).first()
     assert b["baseline_accuracy"] == pytest.approx(0.6) and b["improvement"] == pytest.approx(0.0)
@@ -144,7 +144,7 @@ def test_metrics_example(spark):
 
 def test_auc_with_one_class_is_null(spark):
     scored = spark.createDataFrame([(1, 0.9), (1, 0.5)], "label int, prob_up double")
-    assert metrics.roc_auc(spark, scored).first()["auc"] is None
+    assert metrics.roc_auc(scored).first()["auc"] is None
     assert metrics.binned_auc(scored).first()["approx_auc"] is None
 
 

@@ -19,6 +19,7 @@ FEATURE_COLUMNS = [
 VOLUME_FEATURES = ["volume_change_1d", "volume_vs_avg"]
 REQUIRED_FEATURES = [c for c in FEATURE_COLUMNS if c not in VOLUME_FEATURES]
 LABEL = "target_next_direction"
+RETURN = "target_next_return"
 
 
 def split_date(dataset: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:

@@ -1,9 +1,8 @@
 """The training job and the queries that use the trained direction model.
 
 ``train_direction_model`` reads the written training dataset, holds out the
-last 15% of distinct dates, fits the boosted trees for the full number of
-rounds, picks the round to keep by early stopping on the held-out log loss,
-refits to that round, evaluates on the test side and saves the model with
+last 15% of distinct dates, grows the boosted trees until early stopping on the
+held-out log loss fires, keeps the best round, evaluates on the test side and saves the model with
 its version and chosen round. Within one application the fit is shared by
 every query that needs it, keyed by the dataset's inputs and the settings.
 """
@@ -11,10 +10,13 @@ every query that needs it, keyed by the dataset's inputs and the settings.
 from __future__ import annotations
 
 import logging
+import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,22 +77,17 @@ def train_direction_model_job(spark: SparkSession, data_dir: str,
     train = mdl.arranged(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        full = mdl.train_classifier(train, params)
-        curve_df = mdl.validation_curve(spark, full, test)
-        curve = [(r["round"], r["loss"]) for r in curve_df.orderBy("round").collect()]
-        stop = mdl.early_stop(curve_df, params.patience).first()
-        best_round = int(stop["best_round"])
-        model = full if best_round == mdl.booster(full).getNumTrees else \
-            mdl.train_classifier(train, params, max_iter=best_round)
-        info = mdl.ModelInfo(model_version=model_version, best_round=best_round,
-                             stop_round=int(stop["stop_round"]), params=asdict(params))
+        fit = mdl.fit_until_stopped(train, test, params)
+        model = fit.model
+        info = mdl.ModelInfo(model_version=model_version, best_round=fit.best_round,
+                             stop_round=fit.stop_round, params=asdict(params))
         path = model_path or scratch_path(spark, "direction-model")
         mdl.save_model(spark, model, path, info)
         train_rows, test_rows = train.count(), test.count()
     finally:
         train.unpersist()
         test.unpersist()
-    fitted = TrainedModel(path, info, curve, split_day, train_rows, test_rows, report, model)
+    fitted = TrainedModel(path, info, fit.curve, split_day, train_rows, test_rows, report, model)
     top = mdl.feature_importance(spark, model).orderBy("rank").limit(15).collect()
     log.info("top feature importances: %s", [(r["feature"], r["importance"]) for r in top])
     _fits[key] = fitted
@@ -111,30 +108,89 @@ def _scored_test(spark: SparkSession, data_dir: str, model: PipelineModel) -> Da
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job's result: split, sizes, kept round and test metrics."""
     fitted, model = _loaded(spark, data_dir)
-    classified = metrics.predict_class(_scored_test(spark, data_dir, model))
-    auc = metrics.exact_auc(classified)
-    acc = metrics.accuracy(classified).select("accuracy").scalar()
-    base = metrics.majority_baseline(classified)
-    one = spark.range(1)
-    return one.select(
+    figures = metrics.evaluation(metrics.predict_class(_scored_test(spark, data_dir, model)))
+    return figures.select(
         F.lit(fitted.split_date).cast("date").alias("split_date"),
         F.lit(fitted.train_rows).cast("bigint").alias("train_rows"),
         F.lit(fitted.test_rows).cast("bigint").alias("test_rows"),
         F.lit(fitted.info.best_round).cast("int").alias("best_round"),
-        acc.alias("accuracy"), F.lit(auc).cast("double").alias("auc"),
-        base.select("baseline_accuracy").scalar().alias("baseline_accuracy"),
-        base.select("improvement").scalar().alias("improvement"))
+        "accuracy", "auc", "baseline_accuracy", "improvement")
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out binary log loss after each of the full run's boosting rounds."""
-    fitted = train_direction_model_job(spark, data_dir)
-    return spark.createDataFrame(fitted.curve, "round int, loss double")
+def validation_curve(spark: SparkSession, data_dir: str, params: mdl.BoostingParams = mdl.BoostingParams()) -> DataFrame:
+    """Held-out binary log loss after each boosting round of an ensemble with all of them.
+
+    Its first rounds are those of the trained model, which stops earlier.
+    """
+    _, train, test = _sides(spark, data_dir)
+    train, test = (side.persist(StorageLevel.MEMORY_AND_DISK) for side in (mdl.arranged(train), test))
+    try:
+        return mdl.validation_curve(spark, mdl.train_classifier(train, params), test)
+    finally:
+        train.unpersist()
+        test.unpersist()
 
 
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where boosting stops under a patience of 30 rounds, and the round kept."""
-    return mdl.early_stop(validation_curve(spark, data_dir), mdl.PATIENCE)
+    fitted = train_direction_model_job(spark, data_dir)
+    return mdl.early_stop(spark.createDataFrame(fitted.curve, "round int, loss double"), mdl.PATIENCE)
+
+
+# Where each test period begins, as a share of the sorted distinct dates; the last is the usual split.
+WALK_FORWARD_STARTS = (0.40, 0.55, 0.70, 0.85)
+
+
+def walk_forward_periods(spark: SparkSession, data_dir: str, params: mdl.BoostingParams = mdl.BoostingParams(),
+                         starts: tuple[float, ...] = WALK_FORWARD_STARTS) -> list[dict]:
+    """Train and test over successive periods: each period's dates, row counts, model and scored test rows.
+
+    A period's model learns from earlier dates only, and stops early on the latest 15% of those, so nothing
+    dated inside or after a period can change its model. The periods are trained side by side.
+    """
+    dataset = training.training_dataset(spark, data_dir)
+    # One row per trading date, so the calendar bounds it.
+    dates = [r[0] for r in dataset.select("trading_date").distinct().orderBy("trading_date").collect()]
+    usable = split_ops.usable_rows(dataset).withColumn("label", F.col(split_ops.LABEL).cast("int")) \
+        .select("asset_id", "trading_date", *split_ops.FEATURE_COLUMNS, "label", split_ops.RETURN).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = [*(math.floor(len(dates) * s) for s in starts), len(dates)]
+    day = F.col("trading_date")
+
+    def evaluate(k: int) -> dict | None:
+        own = dates[edges[k]:edges[k + 1]]
+        if not own:
+            return None
+        past, test = usable.where(day < own[0]), usable.where(day.between(own[0], own[-1]))
+        found = {"period": k + 1, "test_start": own[0], "test_end": own[-1], "train_rows": past.count(), "test_rows": test.count(),
+                 "model": None, "scored": None}
+        known = dates[:edges[k]]
+        if found["train_rows"] and found["test_rows"]:
+            held = known[math.floor(len(known) * (1.0 - split_ops.TEST_FRACTION))]
+            fit_rows, stop_rows = mdl.arranged(past.where(day < held)).persist(StorageLevel.MEMORY_AND_DISK), past.where(day >= held)
+            if not fit_rows.isEmpty() and not stop_rows.isEmpty():
+                found["model"] = mdl.fit_until_stopped(fit_rows, stop_rows, params).model
+                found["scored"] = mdl.score(found["model"], test)
+            fit_rows.unpersist()
+        return found
+
+    with ThreadPoolExecutor(len(starts)) as pool:
+        return [found for found in pool.map(inheritable_thread_target(spark)(evaluate), range(len(starts))) if found]
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, params: mdl.BoostingParams = mdl.BoostingParams()) -> DataFrame:
+    """The model's accuracy, AUC and gain over the majority class in each of four successive periods.
+
+    A period without rows to learn from or to test has no figures.
+    """
+    rows = []
+    for p in walk_forward_periods(spark, data_dir, params):
+        figures = (None,) * 4
+        if p["scored"] is not None:
+            figures = metrics.evaluation(metrics.predict_class(p["scored"])).select(
+                "accuracy", "auc", "baseline_accuracy", "improvement").first()
+        rows.append((p["period"], p["test_start"], p["test_end"], p["train_rows"], p["test_rows"], *figures))
+    return spark.createDataFrame(rows, "period int, test_start date, test_end date, train_rows bigint, test_rows bigint, "
+                                       "accuracy double, auc double, baseline_accuracy double, improvement double")
 
 
 def score_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +219,8 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, exact AUC and majority baseline of the saved model on the test side."""
     _, model = _loaded(spark, data_dir)
-    classified = metrics.predict_class(_scored_test(spark, data_dir, model))
-    auc = metrics.exact_auc(classified)
-    base = metrics.majority_baseline(classified)
-    return metrics.accuracy(classified).select(
-        "n_rows", "accuracy", F.lit(auc).cast("double").alias("auc"),
-        base.select("baseline_accuracy").scalar().alias("baseline_accuracy"),
-        base.select("improvement").scalar().alias("improvement"))
+    return metrics.evaluation(metrics.predict_class(_scored_test(spark, data_dir, model))).select(
+        "n_rows", "accuracy", "auc", "baseline_accuracy", "improvement")
 
 
 def _model_scored(spark: SparkSession, md: MarketData, model: PipelineModel) -> DataFrame:

@@ -221,7 +221,7 @@ TEST_ACCURACY_SQL = _EVAL_PREFIX + """SELECT count(*) AS n_rows,
 
 def test_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the stand-in test scores, ties counting half."""
-    return metrics.roc_auc(spark, _stand_in_test(spark, data_dir))
+    return metrics.roc_auc(_stand_in_test(spark, data_dir))
 
 
 _AUC_CTE = """, rk2 AS (
@@ -256,19 +256,12 @@ def stand_in_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job's report with stand-in scores in place of a fitted model."""
     sided = sided_dataset(spark, data_dir)
     usable = split_ops.usable_rows(sided)
-    test = _stand_in_test(spark, data_dir)
-    auc = metrics.exact_auc(test)
     counts = usable.agg(F.count_if(F.col("side") == "train").alias("train_rows"),
                         F.count_if(F.col("side") == "test").alias("test_rows"))
-    base = metrics.majority_baseline(test)
-    acc = metrics.accuracy(test).select("accuracy")
     day = split_ops.split_date(sided).select("split_date").scalar()
-    return counts.select(
-        day.alias("split_date"), "train_rows", "test_rows",
-        acc.scalar().alias("accuracy"),
-        F.lit(auc).cast("double").alias("auc"),
-        base.select("baseline_accuracy").scalar().alias("baseline_accuracy"),
-        base.select("improvement").scalar().alias("improvement"))
+    return metrics.evaluation(_stand_in_test(spark, data_dir)).select(
+        day.alias("split_date"), counts.select("train_rows").scalar().alias("train_rows"),
+        counts.select("test_rows").scalar().alias("test_rows"), "accuracy", "auc", "baseline_accuracy", "improvement")
 
 
 STAND_IN_EVALUATION_REPORT_SQL = _EVAL_PREFIX + _AUC_CTE + """, s AS (SELECT avg(label) AS up_share,
