@@ -72,8 +72,11 @@ class MarketData:
 
     @property
     def broadcast_means(self) -> bool:
-        bound = xs.means_row_bound(self._price_profile[1], self._asset_profile[1])
-        return bound <= self.means_broadcast_rows
+        return self.means_fit(self._price_profile[1])
+
+    def means_fit(self, n_dates: int) -> bool:
+        """Whether the daily means of so many dates are few enough to broadcast."""
+        return xs.means_row_bound(n_dates, self._asset_profile[1]) <= self.means_broadcast_rows
 
     # -- bars -------------------------------------------------------------
     def bars(self, as_of: dt.date | str | None = None, lookback_days: int | None = None,
@@ -86,6 +89,10 @@ class MarketData:
             raw = bar_ops.lookback_window(raw, as_of, lookback_days)
         elif as_of is not None:
             raw = bar_ops.until(raw, as_of)
+        return self.current(raw, value_columns)
+
+    def current(self, raw: DataFrame, value_columns: list[str] | None = None) -> DataFrame:
+        """The current bars among the given delivered versions."""
         return bar_ops.current_bars(raw, value_columns)
 
     def with_assets(self, df: DataFrame, attributes: list[str] | None = None,

@@ -88,12 +88,17 @@ def latest_rows(md: MarketData, as_of: dt.date | str | None = None,
     """Each asset's latest lookback row with features, attributes and means."""
     day = md.resolve_as_of(as_of)
     bars = md.bars(as_of=day, lookback_days=days)
-    return ins.latest_feature_rows(bars, md.assets(), md.with_assets, md.broadcast_means)
+    return ins.latest_feature_rows(bars, md.assets(), md.with_assets, md.means_fit(days + 1))
 
 
 def scoring_features(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Each eligible asset's latest complete feature vector from the lookback only."""
-    return ins.scoring_features(latest_rows(MarketData(spark, data_dir), as_of))
+    """Each eligible asset's latest complete feature vector from the lookback only.
+
+    The number of assets left out for a missing feature is logged.
+    """
+    latest = latest_rows(MarketData(spark, data_dir), as_of)
+    log.info("assets without all features: %d", ins.rejected_assets(latest).count())
+    return ins.scoring_features(latest)
 
 
 SCORING_FEATURES_SQL = scoring_prefix() + f"SELECT {_SCORING_COLS} FROM lbscore"
@@ -202,7 +207,7 @@ def insight_records(spark: SparkSession, data_dir: str,
     return ins.insight_records(stand_in_scored(MarketData(spark, data_dir)), model_version)
 
 
-def _records_sql(model_version: str = ins.DEFAULT_MODEL_VERSION) -> str:
+def records_sql(model_version: str = ins.DEFAULT_MODEL_VERSION, source: str = "dc") -> str:
     label = "coalesce(symbol, CAST(asset_id AS VARCHAR))"
     c = "printf('%.0f%%', confidence * 100)"
     return f"""SELECT asset_id, 'predictive' AS insight_type, trading_date AS event_date,
@@ -211,10 +216,10 @@ def _records_sql(model_version: str = ins.DEFAULT_MODEL_VERSION) -> str:
     || ' confidence), based on today''s price/volume patterns and market conditions. '
     || 'This is a statistical estimate from historical patterns, not financial advice.' AS summary,
   CAST(printf('%.4f', confidence) AS DOUBLE) AS confidence, '{model_version}' AS model_version
-FROM dc"""
+FROM {source}"""
 
 
-INSIGHT_RECORDS_SQL = scoring_prefix() + _STAND_IN_CTE + _records_sql()
+INSIGHT_RECORDS_SQL = scoring_prefix() + _STAND_IN_CTE + records_sql()
 
 
 # -- the publishing job ------------------------------------------------------
@@ -348,7 +353,7 @@ def rerun_predictive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL of the publishing job with stand-in scores. New insight ids
 # follow the library's rule: SHA-256 of type|asset|date, grouped like a UUID.
-_PUBLISH_PREFIX = scoring_prefix() + _STAND_IN_CTE + _LONG_CTE + f""", rec AS ({_records_sql()}),
+_PUBLISH_PREFIX = scoring_prefix() + _STAND_IN_CTE + _LONG_CTE + f""", rec AS ({records_sql()}),
 old AS (SELECT * FROM insights WHERE insight_type = 'predictive'),
 hashed AS (SELECT asset_id, event_date, sha256('predictive|' || CAST(asset_id AS VARCHAR) || '|'
   || CAST(event_date AS VARCHAR)) AS h FROM rec),

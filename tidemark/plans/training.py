@@ -12,6 +12,7 @@ model-free answer.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tidemark.plans.reference_sql import DATASET_PREFIX
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
 
+log = logging.getLogger(__name__)
+
 _written: dict[tuple, str] = {}
 
 
@@ -63,8 +66,10 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- dataset job and reports -------------------------------------------------
 
 def build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 35-column labelled training dataset, written as Parquet and read back."""
-    return training_dataset(spark, data_dir)
+    """The 35-column labelled training dataset, written as Parquet and read back; its summary is logged."""
+    dataset = training_dataset(spark, data_dir)
+    log.info("training dataset: %s", dataset_summary(spark, data_dir).first().asDict())
+    return dataset
 
 
 BUILD_TRAINING_DATASET_SQL = DATASET_PREFIX + "SELECT * FROM ds"
@@ -157,8 +162,11 @@ def sided_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen ordered features and the label for each usable row."""
-    return split_ops.feature_matrix(sided_dataset(spark, data_dir))
+    """The fifteen ordered features and the label for each usable row; rows dropped on each side are logged."""
+    sided = sided_dataset(spark, data_dir)
+    for row in split_ops.feature_matrix_report(sided).collect():
+        log.info("%s rows: %d, dropped for missing features: %d", row["side"], row["n_rows"], row["n_dropped"])
+    return split_ops.feature_matrix(sided)
 
 
 _USABLE_CTE = """, usable AS (
