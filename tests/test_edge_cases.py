@@ -201,3 +201,20 @@ def test_normalize_prices_parses_text_and_rejects_malformed(spark):
                                 "asset_id string, trading_date string, close_price string, volume string")
     with pytest.raises(Exception, match="malformed close_price"):
         normalize_prices(bad).collect()
+
+
+def test_means_join_spreads_a_large_sector(spark):
+    # made-up bars: one date with a sector that holds nearly every asset, and bars without a sector
+    bars = spark.range(2000).select(
+        F.col("id").alias("asset_id"), F.lit("2026-01-05").cast("date").alias("trading_date"),
+        F.when(F.col("id") % 100 == 1, None).when(F.col("id") % 100 == 2, "Energy").otherwise("Technology").alias("sector"),
+        (F.col("id") % 7 / 100).alias("return_1d"))
+    spread, whole = (xs.attach_daily_means(bars, broadcast) for broadcast in (False, True))
+    assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = xs.attach_daily_means(bars, False).where("sector = 'Technology'") \
+            .groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(parts) > 3 and max(r["count"] for r in parts) < 1200

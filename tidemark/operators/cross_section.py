@@ -22,6 +22,8 @@ CROSS_SECTIONAL_FEATURES = [
 
 # Largest (date, sector) means table that is broadcast to the bars.
 DEFAULT_MEANS_BROADCAST_ROWS = 5_000_000
+# Keys that the bars of one date and sector are dealt out to in a join without a broadcast.
+JOIN_SALTS = 16
 
 
 def market_daily_return(df: DataFrame, ret: str = "return_1d") -> DataFrame:
@@ -60,18 +62,24 @@ def means_row_bound(n_dates: int, n_sectors: int) -> int:
     return n_dates * (n_sectors + 1)
 
 
-def attach_daily_means(df: DataFrame, broadcast: bool, ret: str = "return_1d") -> DataFrame:
+def attach_daily_means(df: DataFrame, broadcast: bool, ret: str = "return_1d", salts: int = JOIN_SALTS) -> DataFrame:
     """Join each row to its date's market mean and its (date, sector) mean.
 
     The sector key matches NULL to NULL so that bars without a sector still
-    receive the market mean; their sector mean is NULL by construction.
+    receive the market mean; their sector mean is NULL by construction. Without a broadcast, the assets of
+    a date and sector are dealt out to ``salts`` keys, each with its own copy of
+    the means, so that no task receives all bars of a very large sector.
     """
     means = daily_means(df, ret).withColumnsRenamed(
         {"trading_date": "_m_date", "sector": "_m_sector"})
     if broadcast:
-        means = F.broadcast(means)
-    cond = (df["trading_date"] == means["_m_date"]) & df["sector"].eqNullSafe(means["_m_sector"])
-    return df.join(means, cond, "left").drop("_m_date", "_m_sector")
+        cond = (df["trading_date"] == means["_m_date"]) & df["sector"].eqNullSafe(means["_m_sector"])
+        return df.join(F.broadcast(means), cond, "left").drop("_m_date", "_m_sector")
+    means = means.withColumn("_m_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    bars = df.withColumn("_salt", F.pmod(F.hash("asset_id"), F.lit(salts)))
+    cond = ((bars["trading_date"] == means["_m_date"]) & bars["sector"].eqNullSafe(means["_m_sector"])
+            & (bars["_salt"] == means["_m_salt"]))
+    return bars.join(means.hint("merge"), cond, "left").drop("_m_date", "_m_sector", "_m_salt", "_salt")
 
 
 def relative_return_columns(ret: str = "return_1d") -> dict[str, Column]:

@@ -29,6 +29,7 @@ from tidemark.plans.context import DEFAULT_LOOKBACK_DAYS, MarketData
 from tidemark.plans.reference_sql import CURRENT_BARS_CTE, lookback_ctes, scoring_prefix, with_ctes
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
+from tidemark.sources.insight_store import InsightStore
 
 log = logging.getLogger(__name__)
 
@@ -292,20 +293,28 @@ def stand_in_publish(spark: SparkSession, data_dir: str, out_dir: str | None = N
         rejected=ins.rejected_assets(latest), stop_after_insights=stop_after_insights)
 
 
+def stand_in_store(spark: SparkSession, data_dir: str) -> InsightStore:
+    """The stored tables as an append-only store, with one run of stand-in predictions on top."""
+    md = MarketData(spark, data_dir)
+    store = InsightStore(spark, scratch_path(spark, "insight-store"))
+    store.create(md.tables.insights(), md.tables.insight_factors())
+    scoring = ins.scoring_features(latest_rows(md))
+    top = ins.top_features(ins.stand_in_importances(spark))
+    store.publish(ins.insight_records(ins.direction_confidence(ins.stand_in_probability(scoring))),
+                  ins.factor_rows(scoring, top).drop("factor_rank"))
+    return store
+
+
 def upsert_predictive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predictive insight after upserting the fresh records (ids kept)."""
-    run = stand_in_publish(spark, data_dir, stop_after_insights=True)
-    return (sinks.read_dataset(spark, run.insights_path)
-            .where(F.col("insight_type") == pub.PREDICTIVE)
-            .select(*pub.INSIGHT_COLUMNS[:-1]))
+    return stand_in_store(spark, data_dir).insights() \
+        .where(F.col("insight_type") == pub.PREDICTIVE).select(*pub.INSIGHT_COLUMNS[:-1])
 
 
 def replace_insight_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor rows of every upserted insight after the replacement."""
-    run = stand_in_publish(spark, data_dir)
-    factors = sinks.read_dataset(spark, run.factors_path)
-    targets = run.ids.where(F.col("insight_id").isNotNull()).select("asset_id", "insight_id")
-    return factors.join(targets, "insight_id").select(
+    store = stand_in_store(spark, data_dir)
+    return store.factors().join(store.insights(run=1).select("asset_id", "insight_id"), "insight_id").select(
         "asset_id", "insight_id", "factor_type", "factor_name", "factor_value", "weight",
         "explanation")
 

@@ -62,9 +62,10 @@ class InsightStore:
         return self._versions("insights", months).groupBy("insight_id").agg(F.max_by(rows, "run").alias("row")) \
             .select("insight_id", "row.*")
 
-    def insights(self) -> DataFrame:
-        """Every insight in its latest version."""
-        return self._latest().select(*INSIGHT_COLUMNS)
+    def insights(self, run: int | None = None) -> DataFrame:
+        """Every insight in its latest version, or only those that a given run was the last to publish."""
+        latest = self._latest()
+        return (latest if run is None else latest.where(F.col("run") == run)).select(*INSIGHT_COLUMNS)
 
     def factors(self) -> DataFrame:
         """The factors of every insight's latest version, and those that never had an insight."""
@@ -93,15 +94,15 @@ class InsightStore:
             .withColumn("insight_id", F.coalesce("known_id", made)) \
             .withColumn("created_at", F.coalesce("known_since", F.current_timestamp()))
         self._append(rows.select(*INSIGHT_COLUMNS, F.lit(name).alias("version")), "insights")
-        own = self.spark.read.parquet(os.path.join(self.path, "insights")) \
-            .where(F.col("month").cast("string").isin(months) & (F.col("version") == name)) if months else rows.limit(0)
+        written = F.col("month").cast("string").isin(months) & (F.col("version") == name)
+        own = self.spark.read.parquet(os.path.join(self.path, "insights")).where(written)
         status = tuple(run_status(own).first())
         if status[2] == "failure":
             raise RuntimeError(f"every insight failed to publish ({status[1]} failed)")
         numbered = fresh_factors.join(own.select("asset_id", "event_date", "insight_id"), "asset_id") \
             .withColumn("factor_id", F.lit(done["factor"] + 1) + F.monotonically_increasing_id())
         self._append(numbered.select(*FACTOR_COLUMNS, "event_date", F.lit(name).alias("version")), "factors")
-        last = self.spark.read.parquet(os.path.join(self.path, "factors")).where(F.col("version") == name) \
+        last = self.spark.read.parquet(os.path.join(self.path, "factors")).where(written) \
             .agg(F.coalesce(F.max("factor_id"), F.lit(done["factor"]))).first()[0]
         self._finish(done["run"] + 1, name, last, status)
         return status
