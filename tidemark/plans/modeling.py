@@ -14,11 +14,12 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import insights as ins
@@ -47,6 +48,7 @@ class TrainedModel:
 
 
 _fits: dict[tuple, TrainedModel] = {}
+_periods: dict[tuple, list[dict]] = {}
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -146,8 +148,12 @@ def walk_forward_periods(spark: SparkSession, data_dir: str, params: mdl.Boostin
     """Train and test over successive periods: each period's dates, row counts, model and scored test rows.
 
     A period's model learns from earlier dates only, and stops early on the latest 15% of those, so nothing
-    dated inside or after a period can change its model. The periods are trained side by side.
+    dated inside or after a period can change its model. The periods are trained side by side, and
+    within one application their models are shared by all reports on the same tables.
     """
+    key = (spark.sparkContext.applicationId, data_dir, training.input_stamp(spark, data_dir), params, starts)
+    if key in _periods:
+        return _periods[key]
     dataset = training.training_dataset(spark, data_dir)
     # One row per trading date, so the calendar bounds it.
     dates = [r[0] for r in dataset.select("trading_date").distinct().orderBy("trading_date").collect()]
@@ -174,7 +180,8 @@ def walk_forward_periods(spark: SparkSession, data_dir: str, params: mdl.Boostin
         return found
 
     with ThreadPoolExecutor(len(starts)) as pool:
-        return [found for found in pool.map(inheritable_thread_target(spark)(evaluate), range(len(starts))) if found]
+        _periods[key] = [found for found in pool.map(inheritable_thread_target(spark)(evaluate), range(len(starts))) if found]
+    return _periods[key]
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str, params: mdl.BoostingParams = mdl.BoostingParams()) -> DataFrame:
@@ -193,6 +200,26 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, params: mdl.Boos
                                        "accuracy double, auc double, baseline_accuracy double, improvement double")
 
 
+def backtest_predictions(spark: SparkSession, data_dir: str, params: mdl.BoostingParams = mdl.BoostingParams()) -> DataFrame:
+    """Per test date: the return of holding equal parts of all assets predicted up, beside that of holding every asset.
+
+    Each date is scored by the model of its period, which never saw it. Growth multiplies the returns
+    up to that date; a date on which nothing is picked earns nothing. There are no trading costs.
+    """
+    scored = [p["scored"].select("trading_date", "prob_up", split_ops.RETURN)
+              for p in walk_forward_periods(spark, data_dir, params) if p["scored"] is not None]
+    if not scored:
+        return spark.createDataFrame([], "trading_date date, n_assets bigint, n_picked bigint, strategy_return double, "
+                                         "market_return double, strategy_growth double, market_growth double")
+    picked, gain = F.col("prob_up") > metrics.THRESHOLD, F.col(split_ops.RETURN)
+    days = reduce(DataFrame.unionByName, scored).groupBy("trading_date").agg(
+        F.count(F.lit(1)).alias("n_assets"), F.count_if(picked).alias("n_picked"),
+        F.coalesce(F.avg(F.when(picked, gain)), F.lit(0.0)).alias("strategy_return"), F.avg(gain).alias("market_return"))
+    # One row per date, so this window stays small.
+    so_far = Window.orderBy("trading_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumns({f"{who}_growth": F.product(1 + F.col(f"{who}_return")).over(so_far) for who in ("strategy", "market")})
+
+
 def score_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's up-move probability for every test-side row."""
     _, model = _loaded(spark, data_dir)

@@ -183,6 +183,22 @@ _USABLE_CTE = """, usable AS (
     AND relative_return_vs_market IS NOT NULL AND relative_return_vs_sector IS NOT NULL)
 """
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution has moved between the training and the test period."""
+    return metrics.distribution_shift(split_ops.usable_rows(sided_dataset(spark, data_dir)), split_ops.FEATURE_COLUMNS)
+
+
+FEATURE_DRIFT_SQL = DATASET_PREFIX + _SPLIT_CTES + _USABLE_CTE + f""", lng AS (
+  UNPIVOT usable ON {', '.join(split_ops.FEATURE_COLUMNS)} INTO NAME feature VALUE value),
+c AS (SELECT feature, value, count(*) FILTER (WHERE side = 'train') AS a, count(*) FILTER (WHERE side = 'test') AS b
+  FROM lng GROUP BY feature, value),
+r AS (SELECT feature, value, sum(a) OVER w AS a, sum(b) OVER w AS b, sum(a) OVER p AS na, sum(b) OVER p AS nb
+  FROM c WINDOW w AS (PARTITION BY feature ORDER BY value), p AS (PARTITION BY feature))
+SELECT CAST(list_position({split_ops.FEATURE_COLUMNS}, feature) AS INTEGER) AS position, feature,
+  min(value) FILTER (WHERE 2 * a >= na) AS train_median, min(value) FILTER (WHERE 2 * b >= nb) AS test_median,
+  max(abs(a / na - b / nb)) AS drift FROM r GROUP BY feature"""
+
+
 FEATURE_MATRIX_SQL = DATASET_PREFIX + _SPLIT_CTES + _USABLE_CTE + """SELECT asset_id, trading_date, side,
   [return_1d, return_5d, return_10d, return_20d, price_vs_ma20, volatility_5d, volatility_20d,
    volume_change_1d, volume_vs_avg, rsi_14, high_low_range, market_return_1d, sector_return_1d,
