@@ -51,6 +51,17 @@ def test_runs_only_add_files_and_a_stopped_run_is_not_seen(spark, small_dir, tmp
     assert ids[0] == ids[1] and store.runs().count() == 3
 
 
+def test_filled_gaps_leave_nothing_to_fill(spark, small_dir, tmp_path):
+    md, path = MarketData(spark, small_dir), str(tmp_path / "store")
+    added = monitoring.backfill_missing_insights(spark, small_dir, path).count()
+    store = InsightStore(spark, path)
+    assert added == monitoring.publishing_gaps(spark, small_dir).agg(F.sum("n_missing")).first()[0] > 0
+    old = md.tables.insights()
+    assert store.insights().count() == old.count() + added and old.exceptAll(store.insights()).isEmpty()
+    assert store.factors().count() == md.tables.insight_factors().count() + 3 * added
+    assert monitoring.fill_gaps(md, store).isEmpty()
+
+
 def test_a_run_without_any_success_changes_nothing(spark, small_dir, tmp_path):
     md, store = MarketData(spark, small_dir), InsightStore(spark, str(tmp_path / "store"))
     store.create(md.tables.insights(), md.tables.insight_factors())

@@ -69,9 +69,9 @@ def direction_confidence(scored: DataFrame, prob: str = "prob_up") -> DataFrame:
     })
 
 
-def feature_long(scoring: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
-    """(asset_id, feature, value) for each scored asset and model feature."""
-    return scoring.unpivot(["asset_id"], list(features), "feature", "value")
+def feature_long(scoring: DataFrame, features=FEATURE_COLUMNS, keys=("asset_id",)) -> DataFrame:
+    """(asset_id, feature, value) for each scored asset and model feature; other keys name the scored row more closely."""
+    return scoring.unpivot(list(keys), list(features), "feature", "value")
 
 
 def feature_explanations(scoring: DataFrame) -> DataFrame:
@@ -99,15 +99,15 @@ def top_features(importances: DataFrame, k: int = TOP_N_FACTORS) -> list[tuple[s
     return [(r["feature"], (r["importance"] / total) if total else None) for r in ranked]
 
 
-def factor_rows(scoring: DataFrame, top: list[tuple[str, float]]) -> DataFrame:
+def factor_rows(scoring: DataFrame, top: list[tuple[str, float]], keys=("asset_id",)) -> DataFrame:
     """Three explained factor records per scored asset, from the global top features."""
     names = [name for name, _ in top]
     weights = F.create_map(*[x for name, w in top for x in (F.lit(name), F.lit(w).cast("double"))])
     rank = F.create_map(*[x for i, (name, _) in enumerate(top) for x in (F.lit(name), F.lit(i + 1))])
-    long = feature_long(scoring, names)
+    long = feature_long(scoring, names, keys)
     v = F.col("value")
     return long.select(
-        "asset_id",
+        *keys,
         F.lit(FACTOR_TYPE).alias("factor_type"),
         F.col("feature").alias("factor_name"),
         text.fixed(v, 4).alias("factor_value"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import indicators
 from tidemark.operators import insights as ins
 from tidemark.operators.publish import PREDICTIVE
-from tidemark.operators.split import REQUIRED_FEATURES, all_present
+from tidemark.operators.split import REQUIRED_FEATURES, all_present, fill_neutral, require_features
 from tidemark.plans.context import DEFAULT_LOOKBACK_DAYS, MarketData
 from tidemark.plans.publishing import latest_rows, records_sql
 from tidemark.plans.reference_sql import (
@@ -148,6 +148,44 @@ def stored_predictions(store: InsightStore) -> DataFrame:
         "asset_id", "event_date", "insight_id", "title", "confidence", F.coalesce("n_factors", F.lit(0)).alias("n_factors"))
 
 
+def fill_gaps(md: MarketData, store: InsightStore) -> DataFrame:
+    """Publish a prediction for every scorable bar without one, and return the added insights.
+
+    A bar's features look back only, so later bars change nothing, and insights that are there stay as they are.
+    """
+    top = ins.top_features(ins.stand_in_importances(md.spark))
+    published = store.insights().where(F.col("insight_type") == PREDICTIVE).select("asset_id", F.col("event_date").alias("trading_date"))
+    bars = require_features(fill_neutral(md.feature_table())).join(published, ["asset_id", "trading_date"], "left_anti")
+    records = ins.insight_records(ins.direction_confidence(ins.stand_in_probability(bars)))
+    factors = ins.factor_rows(bars, top, ("asset_id", "trading_date")).drop("factor_rank")
+    store.publish(records, factors.withColumnRenamed("trading_date", "event_date"))
+    return store.insights(run=store.runs().agg(F.max("run")).first()[0])
+
+
+def backfill_missing_insights(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Add the predictions that are missing on any date, and list them with their factors' values."""
+    md = MarketData(spark, data_dir)
+    store = InsightStore(spark, store_path or scratch_path(spark, "insight-store"))
+    store.create(md.tables.insights(), md.tables.insight_factors())
+    added = fill_gaps(md, store)
+    names = [name for name, _ in ins.top_features(ins.stand_in_importances(spark))]
+    values = store.factors().groupBy("insight_id").agg(
+        F.array(*(F.max(F.when(F.col("factor_name") == name, F.col("factor_value"))) for name in names)).alias("factor_values"))
+    return added.join(values, "insight_id").select("asset_id", "event_date", "insight_id", "title", "confidence", "factor_values")
+
+
+BACKFILL_MISSING_INSIGHTS_SQL = with_ctes(CURRENT_BARS_CTE, features_ctes(), cross_section_ctes()) + f""", m AS (
+  SELECT *, CASE WHEN 1.0 - rsi_14 / 100.0 >= 0.5 THEN 'up' ELSE 'down' END AS direction,
+    greatest(1.0 - rsi_14 / 100.0, 1 - (1.0 - rsi_14 / 100.0)) AS confidence,
+    [printf('%.4f', coalesce(volume_vs_avg, 0.0)), printf('%.4f', return_5d), printf('%.4f', high_low_range)] AS factor_values,
+    sha256('predictive|' || CAST(asset_id AS VARCHAR) || '|' || CAST(trading_date AS VARCHAR)) AS h
+  FROM xs WHERE {' AND '.join(f'{c} IS NOT NULL' for c in REQUIRED_FEATURES)} AND NOT EXISTS (SELECT 1 FROM insights i
+    WHERE i.insight_type = 'predictive' AND i.asset_id = xs.asset_id AND i.event_date = xs.trading_date)),
+rec AS ({records_sql(source='m')})
+SELECT r.asset_id, r.event_date, concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 4), substr(h, 21, 12)) AS insight_id,
+  r.title, r.confidence, m.factor_values FROM rec r JOIN m ON m.asset_id = r.asset_id AND m.trading_date = r.event_date"""
+
+
 def _run_ctes(k: int) -> str:
     """The records of the run on the k-th latest trading date, as the table rec{k}."""
     p, as_of = f"r{k}", f"(SELECT DISTINCT trading_date FROM asset_prices ORDER BY trading_date DESC LIMIT 1 OFFSET {k})"

@@ -76,6 +76,8 @@ class InsightStore:
     def publish(self, fresh_insights: DataFrame, fresh_factors: DataFrame) -> tuple[int, int, str]:
         """Add one run: upsert its insights by asset and date, with exactly its factors.
 
+        Factors belong to an asset's insight, and where they have an ``event_date``, to the one of that date.
+
         An insight that is there keeps its id and creation time. Only the months of fresh insights are
         read. Returns how many insights succeeded and failed, and the status; a run in which all failed raises and leaves the tables as
         they were.
@@ -99,7 +101,8 @@ class InsightStore:
         status = tuple(run_status(own).first())
         if status[2] == "failure":
             raise RuntimeError(f"every insight failed to publish ({status[1]} failed)")
-        numbered = fresh_factors.join(own.select("asset_id", "event_date", "insight_id"), "asset_id") \
+        keys = [k for k in INSIGHT_KEY if k in fresh_factors.columns]
+        numbered = fresh_factors.join(own.select(*INSIGHT_KEY, "insight_id"), keys) \
             .withColumn("factor_id", F.lit(done["factor"] + 1) + F.monotonically_increasing_id())
         self._append(numbered.select(*FACTOR_COLUMNS, "event_date", F.lit(name).alias("version")), "factors")
         last = self.spark.read.parquet(os.path.join(self.path, "factors")).where(written) \
