@@ -134,9 +134,9 @@ def validation_curve(spark: SparkSession, data_dir: str, params: mdl.BoostingPar
 
 
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where boosting stops under a patience of 30 rounds, and the round kept."""
+    """Where the trained model's boosting stopped under its patience, and the round kept."""
     fitted = train_direction_model_job(spark, data_dir)
-    return mdl.early_stop(spark.createDataFrame(fitted.curve, "round int, loss double"), mdl.PATIENCE)
+    return mdl.early_stop(spark.createDataFrame(fitted.curve, "round int, loss double"), fitted.info.params["patience"])
 
 
 # Where each test period begins, as a share of the sorted distinct dates; the last is the usual split.
@@ -290,11 +290,11 @@ def generate_predictive_insights(spark: SparkSession, data_dir: str) -> DataFram
     written = sinks.read_dataset(spark, run.insights_path)
     factors = sinks.read_dataset(spark, run.factors_path)
     n = factors.groupBy("insight_id").agg(F.count(F.lit(1)).cast("int").alias("n_factors"))
-    fresh = run.fresh.select("asset_id", "event_date")
-    rows = (fresh.join(run.ids, ["asset_id", "event_date"], "left")
-            .join(written.select("insight_id", "title", "confidence"), "insight_id", "left")
+    _, model = _loaded(spark, data_dir)
+    scored = _model_scored(spark, MarketData(spark, data_dir), model).select(
+        "asset_id", F.col("trading_date").alias("event_date"), "direction", "confidence")
+    rows = (scored.join(run.ids, ["asset_id", "event_date"], "left")
+            .join(written.select("insight_id", "title"), "insight_id", "left")
             .join(n, "insight_id", "left"))
-    direction = F.regexp_extract("title", r"model leans (up|down) for tomorrow", 1)
-    return rows.select("asset_id", "insight_id", "event_date", direction.alias("direction"),
-                       "confidence", "title",
+    return rows.select("asset_id", "insight_id", "event_date", "direction", "confidence", "title",
                        F.coalesce("n_factors", F.lit(0)).cast("int").alias("n_factors"))
