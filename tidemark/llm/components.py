@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
 
+# Links in each partition that a turn starts from, so that few links don't leave many small shuffle files.
+PARTITION_LINKS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in the two columns of ``links``; the component is its smallest id.
@@ -24,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
+        stars = stars.coalesce(1 + state[0] // PARTITION_LINKS)
         both = stars.union(stars.select("v", "u"))
         least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
