@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.huffman import BLOCK_IDS, Codebook, code_lengths
 from tidemark.llm.textbytes import id_and_text, text_chunks
-from tidemark.llm.tokenize import encoder, read_tokenizer
+from tidemark.llm.tokenize import encoder, forget_encoders, read_tokenizer
 from tidemark.session import scratch_path
 
 END_ID = 0
@@ -42,11 +42,12 @@ def _from_planes(raw: bytes, width: int) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                      end_id: int = END_ID) -> None:
+                      end_id: int = END_ID, keep_pieces: bool = True) -> None:
     """Tokenise every row, count all ids, and write the coded corpus to the new folder ``path``.
 
     A null text counts as empty and has the end id alone. Rows that share an id are kept side by side,
-    null ids come first, and an empty table gives empty tables.
+    null ids come first, and an empty table gives empty tables. ``keep_pieces`` leaves the tokenizer's known pieces in
+    the workers' memory, which speeds up further tokenising in the session.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
@@ -84,6 +85,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_col: str =
         .coalesce(1).write.parquet(f"{path}/codes")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keep_pieces:
+            forget_encoders()
         book, before = Codebook(lengths), 0
         for whole in batches:
             for k in range(0, whole.num_rows, CODED_ROWS):
@@ -152,9 +155,9 @@ def corpus_token_files(spark: SparkSession, data_dir: str, path: str | None = No
     return token_file_report(docs, path, tokenizer)
 
 
-def token_file_report(docs: DataFrame, path: str | None = None, tokenizer: str | None = None) -> DataFrame:
+def token_file_report(docs: DataFrame, path: str | None = None, tokenizer: str | None = None, **options) -> DataFrame:
     """Write ``docs`` to ``path`` (a new scratch folder if none) and list the documents read back from it."""
     path = path or scratch_path(docs.sparkSession, "token-files")
-    write_token_files(docs, path, read_tokenizer(tokenizer))
+    write_token_files(docs, path, read_tokenizer(tokenizer), **options)
     return read_token_files(docs.sparkSession, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

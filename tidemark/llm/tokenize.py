@@ -129,6 +129,11 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
+def forget_encoders() -> None:
+    """Give the memory of this process's known pieces back."""
+    _encoders.clear()
+
+
 def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer's JSON definition; by default the one called ``name`` in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
