@@ -51,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the corpus as token-id files and report each document's place in them."""
-    return token_file_report(docs)
+    return token_file_report(docs, keep_pieces=False)
 
 
 STAGES = [
