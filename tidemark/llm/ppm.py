@@ -22,11 +22,12 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, id_and_text, mix, text_chunks, word_spans
+from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, mix, text_chunks, word_spans
 from tidemark.session import scratch_path
 
 ORDER = 6
@@ -204,30 +205,80 @@ class _GramCounts:
         return _summed(*(np.concatenate(x) for x in zip(*self._waiting))) if self._waiting else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+@dataclass
+class CountedTexts:
+    """The tables of texts in parts, and of each part's distinct words and grams with their counts."""
+
+    texts: str
+    counts: str
+    id_type: str
+
+
 WORD, SHORT_GRAM, BUCKET = range(3)
-_TALLY = pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_TALLY = pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed pieces of the rows, with the number of the part in which their texts look up their grams.
+
+    A piece holds either texts to learn from or others."""
+    part, size = TaskContext.get().partitionId() << 32, 0
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    sorted_out = (batch.filter(pc.equal(batch.column("learned"), learned)) for batch in batches for learned in (True, False))
+    for batch, data, _ in text_chunks(sorted_out, PIECE_BYTES):
+        if size + len(data) > PART_BYTES and size:
+            part, size = part + 1, 0
+        size += len(data)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+            out.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([part]), batch.column("learned").slice(0, 1), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                         ["part", "learned", "rows"])
+
+
+def _pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows of such pieces, with the bytes and offsets of their texts."""
+    for cell in column:
+        yield from text_chunks(pa.ipc.open_stream(cell.as_buffer()), PIECE_BYTES)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of short grams by key, and those of the longest grams by bucket."""
+    """Each part's words and short grams by key, and its longest grams by bucket.
+
+    Only texts to learn from count; the longest grams of the others are there with a count of nought, to be looked up."""
     def rows(kind: int, key: np.ndarray, n: np.ndarray, *packed: pa.Array) -> pa.RecordBatch:
-        packed = packed or (pa.nulls(len(key), pa.binary()),) * 2
+        packed = packed or (pa.nulls(len(key), pa.int64()), *(pa.nulls(len(key), pa.binary()),) * 2)
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.astype(np.int64)), pa.array(n), *packed], schema=_TALLY)
 
-    def grams(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield rows(SHORT_GRAM, *_summed(codes & np.uint64(256 ** (SHORT + 1) - 1), counts))
+    pieces = (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
+    for part, own in groupby(pieces, lambda row: row.column("part")[0].as_py()):
+        grams, all_words = _GramCounts(), _GramCounts()
+        for piece in own:
+            learned = int(piece.column("learned")[0].as_py())
+            for _, data, at in _pieces(piece.column("rows")):
+                symbols, ends, words, _ = normal_bytes(data, at)
+                codes, counts = _distinct(symbols, ends)
+                grams.add(codes, counts * learned)
+                if learned:
+                    index, distinct = pd.factorize(np.append(words, np.full(len(ends), END_WORD)))
+                    all_words.add(distinct, np.bincount(index, minlength=len(distinct)))
+        yield rows(WORD, *all_words.sums())
+        codes, counts = grams.sums()
+        yield rows(SHORT_GRAM, *_summed(codes[counts > 0] & np.uint64(256 ** (SHORT + 1) - 1), counts[counts > 0]))
         rank, buckets, ends = _dealt(codes)
-        yield rows(BUCKET, buckets, np.diff(ends, prepend=0), _packed(codes[rank], ends), _packed(counts[rank], ends))
+        yield rows(BUCKET, buckets, np.diff(ends, prepend=0), pa.array(np.full(len(buckets), part)), _packed(codes[rank], ends), _packed(counts[rank], ends))
 
-    held = _GramCounts()
-    for _, data, at in text_chunks(batches, PIECE_BYTES):
-        symbols, ends, words, _ = normal_bytes(data, at)
-        index, distinct = pd.factorize(np.append(words, np.full(len(ends), END_WORD)))
-        yield rows(WORD, distinct, np.bincount(index, minlength=len(distinct)))
-        if held.add(*_distinct(symbols, ends)) > 2 * GRAMS:
-            yield from grams(*held.sums())
-            held = _GramCounts()
-    yield from grams(*held.sums())
+
+def count_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> CountedTexts:
+    """Store all texts in parts and count their words and grams, once for learning and for scoring.
+
+    Only rows where ``learned`` is true are learned from. A null text counts as empty."""
+    spark = docs.sparkSession
+    texts, counts = scratch_path(spark, "text-parts"), scratch_path(spark, "corpus-counts")
+    docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")) \
+        .mapInArrow(_in_parts, "part long, learned boolean, rows binary").write.parquet(texts)
+    spark.read.parquet(texts).mapInArrow(_tally, "kind int, key long, n long, part long, keys binary, counts binary").write.parquet(counts)
+    return CountedTexts(texts, counts, docs.schema[id_col].dataType.simpleString())
 
 
 @dataclass
@@ -243,13 +294,10 @@ class LanguageStatistics:
     grams: str
 
 
-def learn(docs: DataFrame, text_col: str = "text") -> LanguageStatistics:
-    """Count all words and byte contexts of ``docs``; a null text counts as empty."""
-    spark = docs.sparkSession
-    path, table = scratch_path(spark, "corpus-counts"), scratch_path(spark, "word-counts")
-    texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    texts.mapInArrow(_tally, "kind int, key long, n long, keys binary, counts binary").write.parquet(path)
-    counts = spark.read.parquet(path)
+def learn_from(counted: CountedTexts, spark: SparkSession) -> LanguageStatistics:
+    """The model of the counted texts that are there to learn from."""
+    table = scratch_path(spark, "word-counts")
+    counts = spark.read.parquet(counted.counts)
 
     def summed(kind: int) -> DataFrame:
         return counts.where(F.col("kind") == kind).groupBy("key").agg(F.sum("n").alias("n"))
@@ -260,61 +308,34 @@ def learn(docs: DataFrame, text_col: str = "text") -> LanguageStatistics:
     short = summed(SHORT_GRAM).toPandas()
     held = all_words.where((F.col("n") >= tokens / HELD_ENTRIES) | (F.col("key") == END_WORD)).toPandas().sort_values("key")
     return LanguageStatistics(ContextTrie(short["key"].to_numpy(np.uint64), short["n"].to_numpy(np.int64), SHORT),
-                              held["key"].to_numpy(np.int64), held["n"].to_numpy(np.int64), tokens, distinct, table, path)
+                              held["key"].to_numpy(np.int64), held["n"].to_numpy(np.int64), tokens, distinct, table, counted.counts)
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed pieces of the rows, with the number of the part in which their texts look up their grams."""
-    part, size = TaskContext.get().partitionId() << 32, 0
-    for batch, data, _ in text_chunks(batches, PIECE_BYTES):
-        if size + len(data) > PART_BYTES and size:
-            part, size = part + 1, 0
-        size += len(data)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_batch(batch)
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "rows"])
-
-
-def _pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The rows of such pieces, with the bytes and offsets of their texts."""
-    for cell in column:
-        yield from text_chunks(pa.ipc.open_stream(cell.as_buffer()), PIECE_BYTES)
-
-
-def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct grams of each part, by bucket."""
-    rows = (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
-    for part, pieces in groupby(rows, lambda row: row.column("part")[0].as_py()):
-        held = _GramCounts()
-        for piece in pieces:
-            for _, data, at in _pieces(piece.column("rows")):
-                held.add(*_distinct(*normal_bytes(data, at)[:2]))
-        codes = held.sums()[0]
-        rank, buckets, ends = _dealt(codes)
-        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), part)), _packed(codes[rank], ends), pa.nulls(len(buckets), pa.binary())],
-                                         ["key", "part", "keys", "counts"])
+def learn(docs: DataFrame, text_col: str = "text") -> LanguageStatistics:
+    """Count all words and byte contexts of ``docs``; a null text counts as empty."""
+    return learn_from(count_texts(docs, F.lit(True), text_col, text_col), docs.sparkSession)
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], short: ContextTrie) -> Iterator[pa.RecordBatch]:
     """Scores of the wanted grams. Rows come by bucket, and in each bucket the learned counts, which have no part, come first."""
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    bucket = None
-    for batch in (b.slice(k, CELLS) for b in batches for k in range(0, b.num_rows, CELLS)):
-        learned = batch.filter(batch.column("part").is_null())
-        wanted = batch.filter(batch.column("part").is_valid())
-        more, ends = _unpacked(learned.column("keys"), np.uint64)
-        codes, counts = np.concatenate([codes, more]), np.concatenate([counts, _unpacked(learned.column("counts"), np.int64)[0]])
-        owner = np.append(np.full(len(codes) - len(more), -1 if bucket is None else bucket),
-                          np.repeat(learned.column("key").to_numpy(), np.diff(ends, prepend=0)))
-        if wanted.num_rows:
-            trie = ContextTrie(codes, counts, shorter=short)
-            keys, ends = _unpacked(wanted.column("keys"), np.uint64)
-            scores = np.concatenate([trie.log10(keys[k:k + GRAMS // 8]) for k in range(0, len(keys), GRAMS // 8)])
-            yield pa.RecordBatch.from_arrays([wanted.column("part"), wanted.column("keys"), _packed(scores, ends)], ["part", "keys", "scores"])
-        # The last bucket may go on in the next batch.
-        bucket = batch.column("key")[-1].as_py()
-        codes, counts = _summed(codes[owner == bucket], counts[owner == bucket])
+    bucket, held, trie = None, _GramCounts(), None
+    for batch in batches:
+        key = batch.column("key").to_numpy()
+        learned = batch.column("part").is_null().to_numpy(zero_copy_only=False)
+        runs = np.flatnonzero((np.diff(key) != 0) | (learned[1:] != learned[:-1])) + 1
+        for start, end in zip([0, *runs], [*runs, len(key)]):
+            for k in range(start, end, CELLS):
+                rows = batch.slice(k, min(CELLS, end - k))
+                if key[k] != bucket:
+                    bucket, held, trie = key[k], _GramCounts(), None
+                keys, ends = _unpacked(rows.column("keys"), np.uint64)
+                if learned[k]:
+                    counts = _unpacked(rows.column("counts"), np.int64)[0]
+                    held.add(keys[counts > 0], counts[counts > 0])
+                    continue
+                trie = trie or ContextTrie(*held.sums(), shorter=short)
+                scores = np.concatenate([trie.log10(keys[n:n + GRAMS // 8]) for n in range(0, len(keys), GRAMS // 8)])
+                yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("keys"), _packed(scores, ends)], ["part", "keys", "scores"])
 
 
 def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -323,10 +344,13 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
     Every text ends with one end token, so a null or empty text has one. Repeated rows are scored alike.
     A model of no texts gives every byte the same probability.
     """
-    spark = docs.sparkSession
+    return score_counted(count_texts(docs, F.lit(False), id_col, text_col), model, docs.sparkSession)
+
+
+def score_counted(counted: CountedTexts, model: LanguageStatistics, spark: SparkSession) -> DataFrame:
+    """``score_texts`` for texts that are counted already."""
     short = spark.sparkContext.broadcast(model.trie)
     shared = spark.sparkContext.broadcast((model.words, np.log10(model.counts + 1.0)))
-    kind = docs.schema[id_col].dataType.simpleString()
 
     def score(texts: pa.Table, grams: pa.Table) -> pa.Table:
         known_words, logs = shared.value
@@ -338,7 +362,11 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
         for batch, data, at in _pieces(texts.column("rows")):
             symbols, ends, words, counts = normal_bytes(data, at)
             index, distinct = pd.factorize(gram_codes(symbols, ends, ORDER))
-            sums = np.concatenate([[0.0], np.cumsum(scores[np.searchsorted(codes, distinct)][index])])
+            # Searching in order keeps to neighbouring memory.
+            rank = np.argsort(distinct)
+            own = np.empty(len(distinct))
+            own[rank] = scores[np.searchsorted(codes, distinct[rank])]
+            sums = np.concatenate([[0.0], np.cumsum(own[index])])
             index, distinct = pd.factorize(np.append(words, END_WORD))
             found = _find(known_words, distinct)[index]
             end, found = found[-1], found[:-1]
@@ -354,15 +382,15 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
                 ["id", "n_tokens", "n_known", "logs", "score", "rare"]))
         return pa.Table.from_batches(out)
 
-    parts, path = scratch_path(spark, "text-parts"), scratch_path(spark, "text-scores")
-    id_and_text(docs, id_col, text_col).mapInArrow(_in_parts, "part long, rows binary").write.parquet(parts)
-    texts = spark.read.parquet(parts)
+    path = scratch_path(spark, "text-scores")
+    texts = spark.read.parquet(counted.texts).drop("learned")
+    wanted = spark.read.parquet(counted.counts).where(F.col("kind") == BUCKET).select("key", "part", "keys", F.lit(None).cast("binary").alias("counts"))
     learned = spark.read.parquet(model.grams).where(F.col("kind") == BUCKET).select("key", F.lit(None).cast("long").alias("part"), "keys", "counts")
-    grams = texts.mapInArrow(_wanted, "key long, part long, keys binary, counts binary").union(learned) \
+    grams = wanted.union(learned) \
         .repartition("key").sortWithinPartitions("key", F.asc_nulls_first("part")) \
         .mapInArrow(lambda batches: _look_up(batches, short.value), "part long, keys binary, scores binary")
     texts.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>") \
+        score, f"id {counted.id_type}, n_tokens long, n_known long, logs double, score double, rare array<long>") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     table = spark.read.parquet(model.table)
@@ -377,7 +405,8 @@ def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_i
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of the training documents predicts each document, those it never saw included."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    model = learn(docs.where(~held_out(docs["doc_id"])))
-    return score_texts(docs, model).select(
+    counted = count_texts(docs, ~held_out(docs["doc_id"]))
+    model = learn_from(counted, spark)
+    return score_counted(counted, model, spark).select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
