@@ -73,8 +73,8 @@ class InsightStore:
         return self._versions("factors", None).join(latest, "insight_id", "left") \
             .where(F.col("run") == F.coalesce("latest", "run")).select(*FACTOR_COLUMNS)
 
-    def publish(self, fresh_insights: DataFrame, fresh_factors: DataFrame) -> tuple[int, int, str]:
-        """Add one run: upsert its insights by asset and date, with exactly its factors.
+    def publish(self, fresh_insights: DataFrame, fresh_factors: DataFrame, insight_type: str = PREDICTIVE) -> tuple[int, int, str]:
+        """Add one run: upsert its insights, all of one type, by asset and date, with exactly its factors.
 
         Factors belong to an asset's insight, and where they have an ``event_date``, to the one of that date.
 
@@ -89,7 +89,7 @@ class InsightStore:
         fresh = self.spark.read.parquet(staged)
         # One row per month.
         months = [r[0] for r in fresh.select(F.date_format("event_date", "yyyy-MM")).distinct().collect() if r[0]]
-        known = self._latest(months).where(F.col("insight_type") == PREDICTIVE) \
+        known = self._latest(months).where(F.col("insight_type") == insight_type) \
             .select(*INSIGHT_KEY, F.col("insight_id").alias("known_id"), F.col("created_at").alias("known_since"))
         made = derived_insight_id(F.col("insight_type"), F.col("asset_id"), F.col("event_date"))
         rows = fresh.join(known, INSIGHT_KEY, "left") \
@@ -98,7 +98,8 @@ class InsightStore:
         self._append(rows.select(*INSIGHT_COLUMNS, F.lit(name).alias("version")), "insights")
         written = F.col("month").cast("string").isin(months) & (F.col("version") == name)
         own = self.spark.read.parquet(os.path.join(self.path, "insights")).where(written)
-        status = tuple(run_status(own).first())
+        required = ("asset_id", "insight_id") + (("confidence",) if insight_type == PREDICTIVE else ())
+        status = tuple(run_status(own, required).first())
         if status[2] == "failure":
             raise RuntimeError(f"every insight failed to publish ({status[1]} failed)")
         keys = [k for k in INSIGHT_KEY if k in fresh_factors.columns]
