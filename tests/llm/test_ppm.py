@@ -71,7 +71,7 @@ def test_scores_equal_plain_versions(docs_of):
 
 
 def test_rare_contexts_and_words_count_in_full(docs_of, monkeypatch):
-    for name, value in {"HELD_ENTRIES": 20, "GRAMS": 30, "PIECE_BYTES": 40, "PART_BYTES": 100}.items():
+    for name, value in {"HELD_ENTRIES": 20, "GRAMS": 30, "PIECE_BYTES": 40, "STORED_BYTES": 40, "PART_BYTES": 100}.items():
         monkeypatch.setattr(ppm, name, value)
     docs = docs_of([(k, t, "train" if k % 3 else "test") for k, t in enumerate(TEXTS)])
     model = ppm.learn(docs.where("source = 'train'"))

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, mix, text_chunks, word_spans
+from tidemark.llm.textbytes import LOWER_BYTES, NOT_SPACE, SpanHasher, give_back_memory, mix, text_chunks, word_spans
 from tidemark.session import scratch_path
 
 ORDER = 6
@@ -37,8 +37,8 @@ HELD_ENTRIES = 1 << 21
 # The longest contexts that every task holds.
 SHORT = 2
 BUCKETS = 1 << 10
-# Bytes of text normalised at a time, bytes of text that look up their grams together, and grams handled at a time.
-PIECE_BYTES, PART_BYTES, GRAMS = 2 << 20, 64 << 20, 1 << 21
+# Bytes of text normalised at a time, stored in one piece, and looking up their grams together; and grams handled at a time.
+PIECE_BYTES, STORED_BYTES, PART_BYTES, GRAMS = 1 << 20, 4 << 20, 64 << 20, 1 << 20
 # Cells of grams unpacked together.
 CELLS = 128
 BLANK, END = 0x20, 0xFF  # 0xFF is in no UTF-8 text
@@ -223,9 +223,9 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A piece holds either texts to learn from or others."""
     part, size = TaskContext.get().partitionId() << 32, 0
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=7))
     sorted_out = (batch.filter(pc.equal(batch.column("learned"), learned)) for batch in batches for learned in (True, False))
-    for batch, data, _ in text_chunks(sorted_out, PIECE_BYTES):
+    for batch, data, _ in text_chunks(sorted_out, STORED_BYTES):
         if size + len(data) > PART_BYTES and size:
             part, size = part + 1, 0
         size += len(data)
@@ -234,6 +234,7 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.write_batch(batch)
         yield pa.RecordBatch.from_arrays([pa.array([part]), batch.column("learned").slice(0, 1), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                                          ["part", "learned", "rows"])
+    give_back_memory()
 
 
 def _pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -267,6 +268,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(SHORT_GRAM, *_summed(codes[counts > 0] & np.uint64(256 ** (SHORT + 1) - 1), counts[counts > 0]))
         rank, buckets, ends = _dealt(codes)
         yield rows(BUCKET, buckets, np.diff(ends, prepend=0), pa.array(np.full(len(buckets), part)), _packed(codes[rank], ends), _packed(counts[rank], ends))
+        del grams, all_words, codes, counts, rank
+        give_back_memory()
 
 
 def count_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> CountedTexts:
@@ -334,8 +337,9 @@ def _look_up(batches: Iterable[pa.RecordBatch], short: ContextTrie) -> Iterator[
                     held.add(keys[counts > 0], counts[counts > 0])
                     continue
                 trie = trie or ContextTrie(*held.sums(), shorter=short)
-                scores = np.concatenate([trie.log10(keys[n:n + GRAMS // 8]) for n in range(0, len(keys), GRAMS // 8)])
+                scores = np.concatenate([trie.log10(keys[n:n + GRAMS // 4]) for n in range(0, len(keys), GRAMS // 4)])
                 yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("keys"), _packed(scores, ends)], ["part", "keys", "scores"])
+    give_back_memory()
 
 
 def score_texts(docs: DataFrame, model: LanguageStatistics, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -380,6 +384,8 @@ def score_counted(counted: CountedTexts, model: LanguageStatistics, spark: Spark
                 [batch.column("id"), pa.array(counts + 1), pa.array(known[stops] - known[stops - counts] + int(end < len(known_words))),
                  pa.array(word_sums[stops] - word_sums[stops - counts] + logs[end]), pa.array(sums[ends] - sums[np.append(0, ends[:-1])]), rare],
                 ["id", "n_tokens", "n_known", "logs", "score", "rare"]))
+        del codes, scores, rank
+        give_back_memory()
         return pa.Table.from_batches(out)
 
     path = scratch_path(spark, "text-scores")

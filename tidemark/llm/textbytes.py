@@ -7,7 +7,8 @@ longer than the chunk is handled whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
             row = end
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, so that an idle Python worker doesn't keep what its last task needed."""
+    pa.default_memory_pool().release_unused()
+    trim: Callable[[int], int] | None = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     have = _powers.get(base)
