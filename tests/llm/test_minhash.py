@@ -72,3 +72,11 @@ def test_repeated_ids_null_ids_and_no_rows(docs_of):
     assert sorted(((str(r.id), r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str) == [
         ("1", 1, True), ("1", 1, True), ("2", 1, False), ("None", 1, False), ("None", None, True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_thousands_of_repeated_rows_cost_no_more_than_one(docs_of):
+    # Made-up words: document 1 and its repeated rows, a near copy, and a text that shares half of it.
+    words = [f"w{k}" for k in range(100)]
+    own, near, half = " ".join(words), " ".join(words[:98] + ["x", "y"]), " ".join(words[:84] + [f"z{k}" for k in range(16)])
+    rows = near_duplicates(docs_of([(1, own, "")] * 5000 + [(2, near, ""), (3, half, ""), (3, half, "")])).groupBy("id", "component_id", "kept").count()
+    assert {tuple(r) for r in rows.collect()} == {(1, 1, True, 5000), (2, 1, False, 1), (3, 3, True, 2)}

@@ -82,8 +82,22 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              _lists(planes), _lists(bands)], names)
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in order of id, without those that repeat an id and its text."""
+    last, seen = None, set()
+    for batch in batches:
+        fresh = []
+        for own, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            if own != last:
+                last, seen = own, set()
+            digest = hashlib.blake2b(text.as_buffer(), digest_size=16).digest()
+            fresh.append(digest not in seen)
+            seen.add(digest)
+        yield batch if all(fresh) else batch.filter(pa.array(fresh))
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, at in text_chunks(batches):
+    for batch, data, at in text_chunks(_without_repeated_rows(batches)):
         sets = [s.view(np.int64) for s in shingle_sets(data, at)]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
@@ -129,18 +143,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(texts.mapInArrow(
-        _sketch_batches, f"id {kind}, n_shingles long, digest binary, planes array<long>, bands array<long>"), "sketches")
-    classes = stored(rows.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id")), "classes")
-    nodes = rows.join(classes, ["digest", "id"])
+    sketches = texts.mapInArrow(
+        _sketch_batches, f"id {kind}, n_shingles long, digest binary, planes array<long>, bands array<long>")
+    rows = stored(sketches.withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # One row stands for each set, however often its document is repeated.
+    first = rows.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"))
+    classes = stored(first.select("digest", "first.*"), "classes")
+    nodes = rows.join(classes.select("row"), "row")
     banded = nodes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     buckets = stored(banded.join(shared.drop("last"), "band"), "buckets")
     signatures = nodes.select("id", "n_shingles", "planes", "bands").join(buckets.select("id").distinct(), "id")
     signatures = stored(signatures, "signatures")
     # The ids grow with the corpus, so they are never broadcast.
-    sets = texts.join(signatures.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(_set_batches, f"id {kind}, shingles array<long>")
-    sets = stored(sets, "sets")
+    compared = texts.join(signatures.select("id").distinct().hint("merge"), "id", "left_semi").sortWithinPartitions("id")
+    sets = stored(compared.mapInArrow(_set_batches, f"id {kind}, shingles array<long>"), "sets")
 
     # Each text with the leader that seems most similar.
     likeness = F.struct(estimated_similarity(F.col("x.planes"), F.col("y.planes")), -F.col("e.leader"))
@@ -162,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     links = links.union(stored(_confirmed(pairs, sets, threshold), "other-links"))
 
-    reached = classes.join(connected_components(links), "id", "left") \
+    reached = classes.drop("row").join(connected_components(links), "id", "left") \
         .select("digest", F.coalesce("component", "id").alias("component_id"))
     found = rows.select("id", "n_shingles", "digest").join(reached, "digest", "left") \
         .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
