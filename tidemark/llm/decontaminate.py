@@ -215,8 +215,8 @@ def _scanner(spark: SparkSession, items: list[tuple[str | None, str | None]], wi
 
 
 def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                   item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Add the struct ``benchmark_hits`` to every row: n_words, n_hit, items and clean_text.
+                   item_text_col: str = "text", window: int = WINDOW, out: str = "benchmark_hits") -> DataFrame:
+    """Add the struct ``out`` to every row: n_words, n_hit, items and clean_text.
 
     Items shorter than the window count as one window. ``items`` has the distinct ids, as strings, of those found;
     items without an id are matched but not listed. ``clean_text`` is the text without its hit words and what
@@ -238,7 +238,7 @@ def scan_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
         column, earlier = docs[text_col], docs["benchmark_marks"]
         own, following = following, next(sets, None)
     scan = _scanner(spark, own, window, True)
-    return docs.withColumn("benchmark_hits", scan(F.struct(column.alias("text"), earlier.alias("earlier")))).drop("benchmark_marks")
+    return docs.withColumn(out, scan(F.struct(column.alias("text"), earlier.alias("earlier")))).drop("benchmark_marks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -247,9 +247,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     Rows of which more than ``max_coverage`` of the words are hit go entirely. All other texts, null ones too, stay as they are.
     """
-    hits = scan_benchmark(docs, benchmark, text_col, **options)
-    kept = hits.where("benchmark_hits.n_hit <= benchmark_hits.n_words * " + repr(max_coverage))
-    return kept.withColumn(text_col, F.coalesce("benchmark_hits.clean_text", text_col)).drop("benchmark_hits")
+    hits = scan_benchmark(docs, benchmark, text_col, out="_hits", **options)
+    kept = hits.where("_hits.n_hit <= _hits.n_words * " + repr(max_coverage))
+    return kept.withColumn(text_col, F.coalesce("_hits.clean_text", text_col)).drop("_hits")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,15 +74,16 @@ def held_out(id_col: Column) -> Column:
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   sample: int = SAMPLE, landmarks: int = LANDMARKS) -> LanguageModel:
-    """Learn the non-null labels of ``docs`` from at most ``sample`` texts each, chosen by a hash of their id.
+    """Learn the non-null labels of ``docs`` from at most ``sample`` texts each, chosen by a hash of id and text.
 
-    Rows of the held-out fold and texts without a letter teach nothing. Without any labelled text the
-    model knows no language.
+    Rows of the held-out fold and texts without a letter teach nothing, and repeated rows count once. Without
+    any labelled text the model knows no language.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang"))
-    rows = rows.where(~held_out(F.col("id")) & F.col("lang").isNotNull())
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample)
+    rows = rows.where(~held_out(F.col("id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.select("lang", F.xxhash64("id", "text").alias("key"), "text")
+    turn = Window.partitionBy("lang").orderBy("key")
+    chosen = rows.select("lang", "key").distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, at in text_chunks(batches):
@@ -91,8 +92,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [batch.column("lang"), batch.column("turn"), pa.array(sets, pa.list_(pa.int32()))], ["lang", "turn", "grams"])
 
     # The sample is bounded, and so is what comes back: sets of grams, not texts.
-    texts = rows.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), ["id", "lang"])
-    found = texts.select("lang", "turn", "text").mapInArrow(grams, "lang string, turn int, grams array<int>").collect()
+    texts = rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "turn").agg(F.first("text").alias("text"))
+    found = texts.mapInArrow(grams, "lang string, turn int, grams array<int>").collect()
     found.sort(key=lambda r: (r.turn, r.lang, r.grams))
     languages = sorted({r.lang for r in found})
     if not languages:
@@ -123,8 +124,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add the struct ``language`` to every row: the predicted label and a score from 0 to 1.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", out: str = "language") -> DataFrame:
+    """Add the struct ``out`` to every row: the predicted label and a score from 0 to 1.
 
     Only the text counts, all of it. A null text, one without a letter, and any text under a model without
     languages get ``und`` with score 0.
@@ -153,9 +154,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             yield pa.StructArray.from_arrays([labels, pa.array(np.clip((score + 1) / 2, 0, 1))], ["label", "score"])
 
     lettered = F.coalesce(docs[text_col].rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
-    found = docs.withColumn("language", predict(docs[text_col]))
+    found = docs.withColumn(out, predict(docs[text_col]))
     none = F.struct(F.lit(UNDETERMINED).alias("label"), F.lit(0.0).alias("score"))
-    return found.withColumn("language", F.when(lettered, F.col("language")).otherwise(none))
+    return found.withColumn(out, F.when(lettered, F.col(out)).otherwise(none))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
