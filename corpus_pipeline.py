@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    return identify_languages(docs, model).where(F.col("language.label") != UNDETERMINED).select(*docs.columns)
+    found = identify_languages(docs, model, out="_identified")
+    return found.where(F.col("_identified.label") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
