@@ -22,6 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import contributions
 from tidemark.operators import insights as ins
 from tidemark.operators import metrics
 from tidemark.operators import model as mdl
@@ -262,6 +263,14 @@ def score_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "asset_id", "trading_date", "prob_up", "direction", "confidence")
 
 
+def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the fifteen features pushed each asset's latest prediction up or down, in log odds."""
+    fitted, model = _loaded(spark, data_dir)
+    scored = _model_scored(spark, MarketData(spark, data_dir), model)
+    explained = contributions.feature_contributions(scored, contributions.ensemble_leaves(spark, model, fitted.path))
+    return explained.select("asset_id", "trading_date", "feature", "value", "contribution", "base_score", "prob_up")
+
+
 def generate_insights_job(spark: SparkSession, data_dir: str, model_path: str,
                           out_dir: str | None = None,
                           existing: tuple[DataFrame, DataFrame] | None = None) -> publishing.PublishRun:
