@@ -4,9 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 
-from tidemark.plans import training
+from tidemark.plans import streams, training
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
+from tidemark.streaming.tables import MonthTable
 
 
 def plan(df, capsys):
@@ -36,3 +37,25 @@ def test_summary_of_the_stored_dataset_is_that_of_the_job(spark, odd_dir, caplog
     caplog.set_level("INFO", logger=training.__name__)
     training.build_training_dataset(spark, odd_dir)
     assert str(training.dataset_summary(spark, odd_dir).first().asDict()) in caplog.text
+
+
+def test_streamed_tables_move_features_at_most_once(spark, sf_dir, monkeypatch, capsys):
+    frame, upsert, plans = type(spark.range(1)), MonthTable.upsert, {}
+    checkpoint = frame.checkpoint
+
+    def kept(df):
+        if "_ret_dirty" in df.columns:
+            plans["features"] = plan(df, capsys)
+        return checkpoint(df)
+
+    def merged(table, changes):
+        if "relative_return_vs_market" in table.columns:
+            plans["dataset"] = plan(changes, capsys)
+        return upsert(table, changes)
+
+    monkeypatch.setattr(frame, "checkpoint", kept)
+    monkeypatch.setattr(MonthTable, "upsert", merged)
+    assert streams.stream_training_dataset(spark, sf_dir).count()
+    assert not shuffles_of("ma_50", plans["features"])
+    # only the rows of dates whose returns stay as they were
+    assert shuffles_of("relative_return_vs_market", plans["dataset"]) <= 1
