@@ -4,9 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 
-from tidemark.plans import streams, training
+from tidemark.plans import monitoring, streams, training
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
+from tidemark.sources.insight_store import InsightStore
 from tidemark.streaming.tables import MonthTable
 
 
@@ -59,3 +60,10 @@ def test_streamed_tables_move_features_at_most_once(spark, sf_dir, monkeypatch,
     assert not shuffles_of("ma_50", plans["features"])
     # only the rows of dates whose returns stay as they were
     assert shuffles_of("relative_return_vs_market", plans["dataset"]) <= 1
+
+
+def test_missing_predictions_compute_their_features_once(spark, sf_dir, monkeypatch, capsys):
+    publish, given = InsightStore.publish, []
+    monkeypatch.setattr(InsightStore, "publish", lambda store, *tables: (given.extend(tables), publish(store, *tables))[1])
+    assert monitoring.backfill_missing_insights(spark, sf_dir).count()
+    assert len(given) == 2 and not any("Window" in plan(table, capsys) for table in given)

@@ -155,7 +155,11 @@ def fill_gaps(md: MarketData, store: InsightStore) -> DataFrame:
     """
     top = ins.top_features(ins.stand_in_importances(md.spark))
     published = store.insights().where(F.col("insight_type") == PREDICTIVE).select("asset_id", F.col("event_date").alias("trading_date"))
-    bars = require_features(fill_neutral(md.feature_table())).join(published, ["asset_id", "trading_date"], "left_anti")
+    missing = require_features(fill_neutral(md.feature_table())).join(published, ["asset_id", "trading_date"], "left_anti")
+    # Both tables need these bars: stored once, their features are computed once.
+    path = scratch_path(md.spark, "missing-predictions")
+    missing.select("asset_id", "trading_date", "symbol", *{"rsi_14": 1, **dict(top)}).write.parquet(path)
+    bars = md.spark.read.parquet(path)
     records = ins.insight_records(ins.direction_confidence(ins.stand_in_probability(bars)))
     factors = ins.factor_rows(bars, top, ("asset_id", "trading_date")).drop("factor_rank")
     store.publish(records, factors.withColumnRenamed("trading_date", "event_date"))
