@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import monitoring, streams, training
+from tidemark.plans import market, monitoring, streams, training
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
 from tidemark.sources.insight_store import InsightStore
-from tidemark.sources.tables import ASSET_PRICES_SCHEMA, ASSETS_SCHEMA, INSIGHT_FACTORS_SCHEMA, INSIGHTS_SCHEMA
+from tidemark.sources.tables import ASSET_PRICES_SCHEMA, ASSETS_SCHEMA, INSIGHT_FACTORS_SCHEMA, INSIGHTS_SCHEMA, MarketTables
+from tidemark.streaming.bars import BarStreamTables
 from tidemark.streaming.tables import MonthTable
 
 
@@ -84,6 +85,20 @@ def test_streamed_tables_move_features_at_most_once(spark, market_dir, monkeypat
     assert shuffles_of("relative_return_vs_market", plans["dataset"]) <= 1
 
 
+def test_market_stream_keeps_only_returns_until_more_is_wanted(spark, market_dir):
+    state, stored, early = scratch_path(spark, "stream"), MarketTables(spark, market_dir), F.col("trading_date") < "2024-03-05"
+    tables = BarStreamTables(spark, state, outputs=["market"])
+    tables.process(stored.asset_prices().where(early), 0)
+    assert tables.features.rows().columns == ["asset_id", "trading_date", "return_1d"]
+    # The same folder, now with the dataset: the bars stored before get their features as well.
+    tables = BarStreamTables(spark, state, stored.assets(), ["market", "dataset"])
+    tables.process(stored.asset_prices().where(~early), 1)
+    for kept, whole in ((tables.market_daily_return(), market.market_daily_return(spark, market_dir)),
+                        (tables.training_dataset(), training.training_dataset(spark, market_dir))):
+        kept = kept.select(*whole.columns)
+        assert kept.count() == whole.count() > 0 and kept.exceptAll(whole).isEmpty()
+
+
 def test_missing_predictions_compute_their_features_once(spark, market_dir, monkeypatch, capsys):
     publish, given = InsightStore.publish, []
     monkeypatch.setattr(InsightStore, "publish", lambda store, *tables: (given.extend(tables), publish(store, *tables))[1])
